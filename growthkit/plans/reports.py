@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from growthkit.functions import counters as C
 from growthkit.functions.days import day_start_epoch, to_date, ts_in_days
 from growthkit.functions.identity import COUNTED_DEVICE_TYPES, contact_key, platform_label
-from growthkit.operators.compare import (as_report, growth_report, order_report, with_total)
+from growthkit.operators.compare import as_report, growth_report, with_total
 from growthkit.operators.measures import (cumulative_distinct, daily_distinct, explode_counters,
                                           snapshot_pivot)
 from growthkit.sources import tables as T
@@ -99,22 +99,33 @@ def platform_users_bounded(users: DataFrame, devices: DataFrame, as_of: dt.date)
     return platform_users(users, devices, as_of, bound_current=True)
 
 
+def approx_distinct(col, lg_nom_entries: int = 14):
+    """Estimated distinct non-NULL values of ``col`` from a Theta sketch.
+
+    The sketch is exact while it holds fewer than ``2**lg_nom_entries``
+    values and estimates beyond that with a relative standard error of about
+    ``2**(-lg_nom_entries/2)`` (0.8 % at the default 14), so small groups are
+    counted exactly and an empty group is exactly 0.  Sketches merge
+    map-side: the values themselves are never shuffled.
+    """
+    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_nom_entries))
+
+
 def platform_users_approx(users: DataFrame, devices: DataFrame, as_of: dt.date,
-                          rsd: float = 0.01) -> DataFrame:
-    """:func:`platform_users` with HyperLogLog++ estimates of the two counts.
-
-    Sketches merge map-side, so identities are never shuffled; only one
-    sketch per platform and task crosses the network.  With the default
-    relative standard deviation of 1 %, estimates stay well inside 5 % of
-    the exact counts; empty groups estimate exactly 0.  Growth, percentage
-    and Total are computed from the estimates.
+                          lg_nom_entries: int = 14) -> DataFrame:
+    """:func:`platform_users` with sketch estimates of the two counts.
+
+    Only one sketch per platform and task crosses the network, instead of
+    every identity.  Estimates stay within a few tenths of a percent of the
+    exact counts (far inside 5 %).  Growth, percentage and Total are
+    computed from the estimates.
     """
     joined = platform_links(users, devices)
     key = contact_key("mobile", "email")
     before = F.col("created_at") < F.lit(day_start_epoch(to_date(as_of)))
     per_type = joined.groupBy("device_type").agg(
-        F.approx_count_distinct(F.when(before, key), rsd).alias("previous_value"),
-        F.approx_count_distinct(key, rsd).alias("current_value"))
+        approx_distinct(F.when(before, key), lg_nom_entries).alias("previous_value"),
+        approx_distinct(key, lg_nom_entries).alias("current_value"))
     labelled = per_type.select(platform_label("device_type").alias("label"), "previous_value", "current_value")
     return growth_report(labelled, by=["current_value"])
 
