@@ -70,6 +70,15 @@ def order_report(report: DataFrame, by: list[Column | str], label: str = TOTAL_L
     return report.orderBy(*keys, F.col("label").asc_nulls_first())
 
 
+def sort_small(report: DataFrame, order: list[Column]) -> DataFrame:
+    """Sort a result whose size is bounded by its number of labels.
+
+    A global ``orderBy`` samples its input to plan a range shuffle, an extra
+    job that costs more than sorting a dozen rows; one partition is enough.
+    """
+    return report.coalesce(1).sortWithinPartitions(*order)
+
+
 def growth_report(per_group: DataFrame, by: list[Column | str], label: str = "label",
                   previous: str = "previous_value", current: str = "current_value") -> DataFrame:
     """Per-group measures → report rows with growth, a Total row, sorted."""

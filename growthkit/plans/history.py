@@ -105,14 +105,15 @@ def platform_users_history(users: DataFrame, devices: DataFrame, start: dt.date,
 
 def download_growth_history(snapshots: DataFrame, start: dt.date, end: dt.date,
                             exclude: Sequence[str] = C.EXCLUDED_PLATFORMS,
-                            metric: str = C.DOWNLOADS_METRIC) -> DataFrame:
+                            metric: str = C.DOWNLOADS_METRIC, strict: bool = False) -> DataFrame:
     """Highest download count per platform on every day of ``start..end`` against the day before.
 
-    Bad documents and counts are skipped (lenient).  A platform gets a row
-    on a day when it has an entry that day or the day before.
+    Bad documents and counts are skipped unless ``strict``, which fails the
+    job on any of them in the range.  A platform gets a row on a day when it
+    has an entry that day or the day before.
     """
     s, e = _range(start, end)
-    entries = download_entries(snapshots, s - dt.timedelta(days=1), e, strict=False, metric=metric) \
+    entries = download_entries(snapshots, s - dt.timedelta(days=1), e, strict=strict, metric=metric) \
         .where(~F.col("label").isin(list(exclude)))
     daily = entries.groupBy("label", ts_utc_day("modified_at").alias("day")) \
         .agg(F.max("downloads").alias("top"))

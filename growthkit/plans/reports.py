@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from growthkit.functions import counters as C
 from growthkit.functions.days import day_start_epoch, to_date, ts_in_days
 from growthkit.functions.identity import COUNTED_DEVICE_TYPES, contact_key, platform_label
-from growthkit.operators.compare import as_report, growth_report, with_total
+from growthkit.operators.compare import TOTAL_LABEL, as_report, sort_small, with_total
 from growthkit.operators.measures import (cumulative_distinct, daily_distinct, explode_counters,
                                           snapshot_pivot)
 from growthkit.sources import tables as T
@@ -36,6 +36,21 @@ from growthkit.sources import tables as T
 DEFAULT_PROVIDERS: tuple[str, ...] = ("BBNL", "BSNL")
 
 
+def report_order(name: str) -> list:
+    """Row order of a report, as sort columns: Total last except in the daily registrations report."""
+    total_last = (F.col("label") == F.lit(TOTAL_LABEL)).asc_nulls_first()
+    by_label = F.col("label").asc_nulls_first()
+    if name in ("platform_users", "platform_users_bounded", "platform_users_approx"):
+        return [total_last, F.col("current_value").asc_nulls_first(), by_label]
+    if name == "daily_registrations":
+        return [F.col("previous_value").asc_nulls_first(), by_label]
+    if name == "provisioned_users":
+        return [total_last, F.col("previous_value").asc_nulls_first(), by_label]
+    if name in ("download_growth", "download_growth_lenient"):
+        return [total_last, F.col("growth").desc_nulls_last(), by_label]
+    raise KeyError(name)
+
+
 # --- populations -------------------------------------------------------------
 
 def platform_links(users: DataFrame, devices: DataFrame,
@@ -91,7 +106,7 @@ def platform_users(users: DataFrame, devices: DataFrame, as_of: dt.date,
     per_type = cumulative_distinct(joined, "device_type", contact_key("mobile", "email"), "created_at",
                                    to_date(as_of), bound_current=bound_current)
     labelled = per_type.select(platform_label("label").alias("label"), "previous_value", "current_value")
-    return growth_report(labelled, by=["current_value"])
+    return sort_small(with_total(as_report(labelled)), report_order("platform_users"))
 
 
 def platform_users_bounded(users: DataFrame, devices: DataFrame, as_of: dt.date) -> DataFrame:
@@ -127,7 +142,7 @@ def platform_users_approx(users: DataFrame, devices: DataFrame, as_of: dt.date,
         approx_distinct(F.when(before, key), lg_nom_entries).alias("previous_value"),
         approx_distinct(key, lg_nom_entries).alias("current_value"))
     labelled = per_type.select(platform_label("device_type").alias("label"), "previous_value", "current_value")
-    return growth_report(labelled, by=["current_value"])
+    return sort_small(with_total(as_report(labelled)), report_order("platform_users"))
 
 
 def daily_registrations(users: DataFrame, as_of: dt.date,
@@ -139,8 +154,7 @@ def daily_registrations(users: DataFrame, as_of: dt.date,
     """
     per_provider = daily_distinct(provider_rows(users, providers), "reg_platform", "uuid", "created_at",
                                   to_date(as_of))
-    report = with_total(as_report(per_provider))
-    return report.orderBy(F.col("previous_value").asc_nulls_first(), F.col("label").asc_nulls_first())
+    return sort_small(with_total(as_report(per_provider)), report_order("daily_registrations"))
 
 
 def provisioned_users(users: DataFrame, as_of: dt.date,
@@ -152,7 +166,7 @@ def provisioned_users(users: DataFrame, as_of: dt.date,
     """
     per_provider = cumulative_distinct(provider_rows(users, providers), "reg_platform", "uuid", "created_at",
                                        to_date(as_of), bound_current=True)
-    return growth_report(per_provider, by=["previous_value"])
+    return sort_small(with_total(as_report(per_provider)), report_order("provisioned_users"))
 
 
 def download_growth(snapshots: DataFrame, as_of: dt.date, strict: bool = True,
@@ -169,7 +183,7 @@ def download_growth(snapshots: DataFrame, as_of: dt.date, strict: bool = True,
     entries = download_entries(snapshots, day - dt.timedelta(days=1), day, strict, metric)
     pivot = snapshot_pivot(entries, "label", "downloads", "modified_at", day)
     kept = pivot.where(~F.col("label").isin(list(exclude)))
-    return growth_report(kept, by=[F.col("growth").desc_nulls_last()])
+    return sort_small(with_total(as_report(kept)), report_order("download_growth"))
 
 
 def download_growth_lenient(snapshots: DataFrame, as_of: dt.date,
