@@ -4,13 +4,13 @@ A report table is a bordered ``<table>`` with one header row and one row per
 report row, followed by ``<br>``.  Cells show the label, the integers, the
 percentage with two decimals, and NULL as empty text; ``&``, ``<`` and ``>``
 are escaped because labels come from data.  Rows are folded into one string
-per group with an ordered ``collect_list`` — a report has a handful of rows,
+per group with a sorted ``collect_list`` — a report has a handful of rows,
 so each group is small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TABLE_OPEN = "<table border='1' style='border-collapse: collapse;'>"
@@ -37,21 +37,20 @@ def _cells(tag: str, values: list[Column]) -> Column:
     return F.concat(*parts)
 
 
-def html_tables(df: DataFrame, headers: list[Column], cells: list[Column], order: list[Column],
-                group_by: list[str] = ()) -> DataFrame:
+def html_tables(df: DataFrame, headers: list[Column], cells: list[Column], sort_key: list[Column],
+                group_by: list[str]) -> DataFrame:
     """One HTML table per group: ``group_by`` columns and ``html``.
 
     ``headers`` are the header cell texts (columns, so they may depend on the
-    group, such as a date); ``cells`` the row cells; ``order`` the report
-    order of rows within a group.  An empty input without ``group_by`` still
-    gives one table with only its header.
+    group, such as a date); ``cells`` the row cells; rows are ordered by the
+    ascending values of ``sort_key`` (NULL first).  One aggregation: each
+    group's rows are collected with their sort key and sorted in place.
     """
-    w = Window.partitionBy(*group_by).orderBy(*order) if group_by else Window.orderBy(*order)
-    rows = df.select(*group_by, F.row_number().over(w).alias("_pos"), _cells("td", cells).alias("_tr"),
-                     _cells("th", headers).alias("_th"))
-    folded = rows.groupBy(*group_by).agg(
-        F.first("_th").alias("_th"),
-        F.array_sort(F.collect_list(F.struct("_pos", "_tr"))).alias("_rows"))
-    body = F.array_join(F.transform("_rows", lambda r: r["_tr"]), "")
+    keyed = df.select(*group_by, F.struct(*[k.alias(f"k{i}") for i, k in enumerate(sort_key)],
+                                          _cells("td", cells).alias("tr")).alias("_row"),
+                      _cells("th", headers).alias("_th"))
+    folded = keyed.groupBy(*group_by).agg(F.first("_th").alias("_th"),
+                                          F.array_sort(F.collect_list("_row")).alias("_rows"))
+    body = F.array_join(F.transform("_rows", lambda r: r["tr"]), "")
     return folded.select(*group_by, F.concat(F.lit(TABLE_OPEN), F.col("_th"), body, F.lit(TABLE_CLOSE))
                          .alias("html"))

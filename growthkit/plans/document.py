@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthkit.functions.days import date_label, to_date, to_timestamp
@@ -49,23 +49,29 @@ REPORT_ROW_COLUMNS = ("as_of", "report", "label", "previous_value", "current_val
 # --- rendering ----------------------------------------------------------------
 
 def render_documents(report_rows: DataFrame) -> DataFrame:
-    """``as_of, subject, html`` per day from rows ``as_of, report, label, ...`` of the four reports."""
-    day = F.col("as_of")
-    sections = []
-    for i, (name, title, first_header) in enumerate(SECTIONS):
-        rows = report_rows.where(F.col("report") == F.lit(name))
-        headers = [F.lit(first_header), date_label(F.date_sub(day, 1)), date_label(day),
-                   F.lit("Growth"), F.lit("Growth %")]
-        cells = [F.col("label"), F.col("previous_value"), F.col("current_value"), F.col("growth"),
-                 F.col("growth_pct")]
-        table = html_tables(rows, headers, cells, R.report_order(name), ["as_of"])
-        sections.append(table.select("as_of", F.lit(i).alias("section"),
-                                     F.concat(F.lit("<h2>"), F.lit(title), date_label(day), F.lit("</h2>"),
-                                              F.col("html")).alias("html")))
-    union = sections[0]
-    for s in sections[1:]:
-        union = union.unionByName(s)
-    doc = union.groupBy("as_of").agg(F.array_sort(F.collect_list(F.struct("section", "html"))).alias("parts"))
+    """``as_of, subject, html`` per day from rows ``as_of, report, label, ...`` of the four reports.
+
+    Two aggregations: one table per day and report, then one document per day.
+    """
+    day, report = F.col("as_of"), F.col("report")
+
+    def by_report(values: dict) -> Column:
+        out = None
+        for name, value in values.items():
+            out = F.when(report == F.lit(name), F.lit(value)) if out is None \
+                else out.when(report == F.lit(name), F.lit(value))
+        return out
+
+    section = by_report({name: i for i, (name, _, _) in enumerate(SECTIONS)})
+    title = by_report({name: t for name, t, _ in SECTIONS})
+    first_header = by_report({name: h for name, _, h in SECTIONS})
+    rows = report_rows.where(report.isin([n for n, _, _ in SECTIONS]))
+    headers = [first_header, date_label(F.date_sub(day, 1)), date_label(day), F.lit("Growth"), F.lit("Growth %")]
+    cells = [F.col("label"), F.col("previous_value"), F.col("current_value"), F.col("growth"), F.col("growth_pct")]
+    tables = html_tables(rows, headers, cells, R.report_sort_key(report), ["as_of", "report"])
+    parts = tables.select("as_of", section.alias("section"),
+                          F.concat(F.lit("<h2>"), title, date_label(day), F.lit("</h2>"), F.col("html")).alias("html"))
+    doc = parts.groupBy("as_of").agg(F.array_sort(F.collect_list(F.struct("section", "html"))).alias("parts"))
     return doc.select("as_of", F.concat(F.lit(SUBJECT_PREFIX), date_label(F.col("as_of"))).alias("subject"),
                       F.array_join(F.transform("parts", lambda p: p["html"]), "").alias("html"))
 
@@ -149,7 +155,7 @@ def report_backfill(users: DataFrame, devices: DataFrame, snapshots: DataFrame,
     Only the days of the range are replaced; with ``strict`` any bad counter
     content in the range fails the job before a single day is replaced.
     """
-    rows = report_rows(users, devices, snapshots, start, end, strict)
+    rows = report_rows(users, devices, snapshots, start, end, strict).repartition("as_of")
     return write_table(rows, out_path, mode="overwrite", partition_by=["as_of"], table=table,
                        replace_partitions=True).select(*REPORT_ROW_COLUMNS)
 
@@ -160,7 +166,7 @@ def daily_report_backfill(users: DataFrame, devices: DataFrame, snapshots: DataF
 
     Fails, replacing nothing, when the strict download report fails for any day.
     """
-    docs = render_documents(report_rows(users, devices, snapshots, start, end, strict=True))
+    docs = render_documents(report_rows(users, devices, snapshots, start, end, strict=True)).repartition("as_of")
     return write_table(docs, out_path, mode="overwrite", partition_by=["as_of"], table=table,
                        replace_partitions=True).select("as_of", "subject", "html")
 

@@ -51,6 +51,21 @@ def report_order(name: str) -> list:
     raise KeyError(name)
 
 
+def report_sort_key(report: Column) -> list:
+    """Plain columns whose ascending order (NULL first) is the row order of the named report.
+
+    ``report`` holds the report name per row, so rows of several reports can
+    be ordered by one key.
+    """
+    is_total = (F.col("label") == F.lit(TOTAL_LABEL)).cast("int")
+    pinned = F.when(report == F.lit("daily_registrations"), F.lit(0)).otherwise(is_total)
+    measure = (F.when(report.isin("platform_users", "platform_users_bounded", "platform_users_approx"),
+                      F.col("current_value"))
+                .when(report.isin("download_growth", "download_growth_lenient"), -F.col("growth"))
+                .otherwise(F.col("previous_value")))
+    return [pinned, measure, F.col("label")]
+
+
 # --- populations -------------------------------------------------------------
 
 def platform_links(users: DataFrame, devices: DataFrame,
@@ -89,10 +104,14 @@ def download_entries(snapshots: DataFrame, first: dt.date, last: dt.date, strict
     """Counter entries of the loads on UTC days ``first``..``last``.
 
     The metric and day filters are raw comparisons on the stored columns, so
-    they reach the Parquet scan; no other settings row is ever parsed.
+    they reach the Parquet scan; no other settings row is ever parsed.  A
+    history partitioned by ``snapshot_date`` (the load day) is also pruned to
+    the folders of those days.
     """
-    rows = snapshots.where((F.col("meta_name") == F.lit(metric)) & ts_in_days("modified_at", first, last)) \
-        .select("modified_at", "meta_value")
+    cond = (F.col("meta_name") == F.lit(metric)) & ts_in_days("modified_at", first, last)
+    if "snapshot_date" in snapshots.columns:
+        cond = cond & F.col("snapshot_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    rows = snapshots.where(cond).select("modified_at", "meta_value")
     return explode_counters(rows, "meta_value", strict=strict)
 
 

@@ -85,7 +85,9 @@ def meta_values_as_of(snapshots: DataFrame, at) -> DataFrame:
 def snapshot_daily_compaction_job(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the compacted history partitioned by day and return it."""
     path = out_path or work_path(spark, "settings_daily", fingerprint(base_dir))
-    return write_table(snapshot_daily_compaction(T.meta_snapshots(spark, base_dir)), path,
+    # One row per setting and day: cluster each day's rows into one file.
+    compacted = snapshot_daily_compaction(T.meta_snapshots(spark, base_dir)).repartition("day")
+    return write_table(compacted, path,
                        mode="overwrite", partition_by=["day"]) \
         .select("meta_name", "day", "meta_value", "modified_at", "loads")
 
