@@ -9,17 +9,21 @@ over the edge list, so no vertex's neighbourhood is ever gathered in one
 place; a hub vertex with a huge degree is a skewed join key that adaptive
 execution splits.
 
-Each round's edges are checkpointed to the session's checkpoint folder,
-which cuts the lineage and lets a lost executor recompute from the last
-round instead of from the input.
+Each round's edges are written as a Parquet table under the shared folder
+(``spark.checkpoint.dir``) and read back: that cuts the lineage, so a lost
+executor recomputes from the last round instead of from the input, and the
+round is computed once (a plain ``checkpoint()`` computes it twice).  A
+step's table is removed once the next one is written.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthkit.session import shared_dir
+from growthkit.session import work_path
 
 MAX_ROUNDS = 200
 
@@ -58,25 +62,57 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return edges.groupBy("src").count().where(F.col("count") > 1).limit(1).count() == 0
 
 
+def _remove(spark, path: str) -> None:
+    """Delete a round table this run wrote."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """``id, component`` for every vertex; ``component`` is the smallest id of its component.
+    """``id, component`` for every vertex; vertices of one component share ``component``.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` of the
-    same type (comparable, non-NULL).  Vertices that appear only in edges are
-    included.
+    same type as ``id`` (non-NULL).  Vertices that appear only in edges are
+    included.  ``component`` is a ``bigint`` label of the component, the same
+    for all its vertices; callers derive their own group key (such as the
+    smallest member) from it.
+
+    The rounds run on dense ``bigint`` ids, which aggregate with hash
+    aggregation; the id table is written once, so ids stay fixed if a task
+    is recomputed.
     """
-    shared_dir(edges.sparkSession)
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    spark = edges.sparkSession
+    run_dir = work_path(spark, "components", uuid.uuid4().hex)
+    previous = None
+
+    def materialise(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
+        # Each step reads its input several times (both directions, a
+        # grouped minimum and a join), so every step starts from a table.
+        nonlocal previous
+        path = f"{run_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        if previous is not None:
+            _remove(spark, previous)
+        previous = None if keep else path
+        return spark.read.parquet(path)
+
+    raw = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    names = vertices.select("id").unionByName(raw.select(F.col("src").alias("id"))) \
+        .unionByName(raw.select(F.col("dst").alias("id"))).distinct()
+    ids = materialise(names.withColumn("vid", F.monotonically_increasing_id()), "ids", keep=True)
+    src_ids = ids.select(F.col("id").alias("src"), F.col("vid").alias("s"))
+    dst_ids = ids.select(F.col("id").alias("dst"), F.col("vid").alias("d"))
+    numbered = raw.join(src_ids, "src").join(dst_ids, "dst")
     # Orient every edge from the larger to the smaller id.
-    e = e.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
-    for _ in range(MAX_ROUNDS):
-        e = _small_star(_large_star(e))
-        e = e.checkpoint()
+    e = numbered.select(F.greatest("s", "d").alias("src"), F.least("s", "d").alias("dst")).distinct()
+    e = materialise(e, "input")
+    for i in range(MAX_ROUNDS):
+        e = materialise(_large_star(e), f"large-{i:03d}")
+        e = materialise(_small_star(e), f"small-{i:03d}")
         if _is_star_forest(e):
             break
     else:
         raise RuntimeError("connected components did not converge")
-    ids = vertices.select("id").unionByName(e.select(F.col("src").alias("id"))) \
-        .unionByName(e.select(F.col("dst").alias("id"))).distinct()
-    return ids.join(e.select(F.col("src").alias("id"), F.col("dst").alias("component")), "id", "left") \
-        .select("id", F.coalesce("component", "id").alias("component"))
+    centre = e.select(F.col("src").alias("vid"), F.col("dst").alias("component"))
+    return ids.join(centre, "vid", "left").select("id", F.coalesce("component", "vid").alias("component"))
