@@ -134,5 +134,6 @@ def download_forecast_job(spark: SparkSession, base_dir: str, as_of=None) -> Dat
 
 
 def registration_forecast_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Forecast daily new accounts per provider after the newest settings load day."""
     day = to_date(as_of) if as_of is not None else T.default_report_day(spark, base_dir)
     return registration_forecast(T.users(spark, base_dir), day)

@@ -175,25 +175,30 @@ def registration_growth_history_job(spark: SparkSession, base_dir: str, start=No
 
 
 def provisioned_growth_history_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Cumulative accounts per provider for every day the settings history covers, unless given."""
     s, e = _span(spark, base_dir, start, end)
     return provisioned_growth_history(T.users(spark, base_dir), s, e)
 
 
 def platform_users_history_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Cumulative distinct people per platform for every day the settings history covers, unless given."""
     s, e = _span(spark, base_dir, start, end)
     return platform_users_history(T.users(spark, base_dir), T.user_devices(spark, base_dir), s, e)
 
 
 def download_growth_history_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Daily highest download counts per platform against the day before, over the history's days."""
     s, e = _span(spark, base_dir, start, end)
     return download_growth_history(T.meta_snapshots(spark, base_dir), s, e)
 
 
 def monthly_registration_growth_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """New accounts per provider per month against the month before, over the history's months."""
     s, e = _span(spark, base_dir, start, end)
     return monthly_registration_growth(T.users(spark, base_dir), s, e)
 
 
 def registration_history_approx_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Estimated daily new accounts per provider over the days the settings history covers."""
     s, e = _span(spark, base_dir, start, end)
     return registration_history_approx(T.users(spark, base_dir), s, e)

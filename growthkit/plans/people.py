@@ -112,24 +112,30 @@ def device_code_audit(users: DataFrame, devices: DataFrame) -> DataFrame:
 # --- jobs over a folder of tables ---------------------------------------------
 
 def people_across_platforms_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People by the number of device platforms they use."""
     return people_across_platforms(T.users(spark, base_dir), T.user_devices(spark, base_dir))
 
 
 def provider_platform_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct identities per registration provider and device platform."""
     return provider_platform_users(T.users(spark, base_dir), T.user_devices(spark, base_dir))
 
 
 def identity_collisions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Platform identities shared by several accounts."""
     return identity_collisions(T.users(spark, base_dir), T.user_devices(spark, base_dir))
 
 
 def contact_identity_groups_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts grouped by shared phone numbers or e-mail addresses."""
     return contact_identity_groups(T.users(spark, base_dir))
 
 
 def orphan_device_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Device links whose account does not exist."""
     return orphan_device_links(T.users(spark, base_dir), T.user_devices(spark, base_dir))
 
 
 def device_code_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links, accounts and join rate per device code."""
     return device_code_audit(T.users(spark, base_dir), T.user_devices(spark, base_dir))

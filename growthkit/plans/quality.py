@@ -57,9 +57,11 @@ def duplicate_user_rows(users: DataFrame) -> DataFrame:
 # --- jobs over a folder of tables ---------------------------------------------
 
 def users_quality_audit_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Rows of the account table breaking each report assumption."""
     day = to_date(as_of) if as_of is not None else T.default_report_day(spark, base_dir)
     return users_quality_audit(T.users(spark, base_dir), day)
 
 
 def duplicate_user_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account keys with several rows and whether the copies agree."""
     return duplicate_user_rows(T.users(spark, base_dir))

@@ -229,28 +229,34 @@ def platform_users_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFr
 
 
 def platform_users_bounded_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Backdated platform report over a folder; the day defaults to the newest settings load."""
     return platform_users_bounded(T.users(spark, base_dir), T.user_devices(spark, base_dir),
                                   _day(spark, base_dir, as_of))
 
 
 def platform_users_approx_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Platform report with sketch estimates; the day defaults to the newest settings load."""
     return platform_users_approx(T.users(spark, base_dir), T.user_devices(spark, base_dir),
                                  _day(spark, base_dir, as_of))
 
 
 def daily_registrations_job(spark: SparkSession, base_dir: str, as_of=None,
                             providers: Sequence[str] = DEFAULT_PROVIDERS) -> DataFrame:
+    """New accounts per provider, yesterday against the report day (default: newest settings load)."""
     return daily_registrations(T.users(spark, base_dir), _day(spark, base_dir, as_of), providers)
 
 
 def provisioned_users_job(spark: SparkSession, base_dir: str, as_of=None,
                           providers: Sequence[str] = DEFAULT_PROVIDERS) -> DataFrame:
+    """Cumulative accounts per provider up to yesterday and the report day (default: newest settings load)."""
     return provisioned_users(T.users(spark, base_dir), _day(spark, base_dir, as_of), providers)
 
 
 def download_growth_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Strict download growth per platform for the report day (default: newest settings load)."""
     return download_growth(T.meta_snapshots(spark, base_dir), _day(spark, base_dir, as_of))
 
 
 def download_growth_lenient_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Download growth per platform that skips bad counter content."""
     return download_growth_lenient(T.meta_snapshots(spark, base_dir), _day(spark, base_dir, as_of))

@@ -93,6 +93,7 @@ def snapshot_daily_compaction_job(spark: SparkSession, base_dir: str, out_path:
 
 
 def meta_value_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each load at which a setting's value changed, with the value before."""
     return meta_value_changes(T.meta_snapshots(spark, base_dir))
 
 

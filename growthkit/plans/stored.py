@@ -37,6 +37,7 @@ def sql_template_run_job(spark: SparkSession, base_dir: str, as_of=None) -> Data
 
 def provider_registrations_template_job(spark: SparkSession, base_dir: str, as_of=None,
                                         providers=DEFAULT_PROVIDERS) -> DataFrame:
+    """Run the stored provider registrations template for the newest settings load day."""
     day = to_date(as_of) if as_of is not None else T.default_report_day(spark, base_dir)
     return run_report_template(spark, template_path("provider_registrations_report"), base_dir, day,
                                providers=list(providers))

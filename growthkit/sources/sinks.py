@@ -29,8 +29,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     w = df.write.mode(mode).option("compression", "snappy")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    if replace_partitions:
-        w = w.option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        # Stated explicitly so the session's default cannot turn a full
+        # rewrite into a partial one, or the reverse.
+        w = w.option("partitionOverwriteMode", "dynamic" if replace_partitions else "static")
     w.parquet(path)
     spark = df.sparkSession
     if table:

@@ -76,10 +76,12 @@ def registrations_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def download_max_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the download-maximum stream over the settings history until caught up; return its result."""
     return _run(spark, "download_max", base_dir,
                 download_max_stream(table_stream(spark, base_dir, T.META_SNAPSHOTS)))
 
 
 def platform_users_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the platform-users stream over device links until caught up; return its result table."""
     return _run(spark, "platform_users", base_dir,
                 platform_users_stream(table_stream(spark, base_dir, T.USER_DEVICES), T.users(spark, base_dir)))
