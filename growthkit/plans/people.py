@@ -61,23 +61,29 @@ def identity_collisions(users: DataFrame, devices: DataFrame) -> DataFrame:
 def contact_identity_groups(users: DataFrame) -> DataFrame:
     """Group accounts sharing a phone number or e-mail address, directly or through others.
 
-    Accounts and contact values are the vertices of a bipartite graph whose
-    edges are an account's non-NULL ``mobile`` and ``email`` (exact text).
-    Its connected components are the groups; ``group_id`` is the smallest
-    account key of the group and ``group_size`` its number of accounts.
+    Two accounts are linked when they share a non-NULL ``mobile`` or
+    ``email`` (exact text); groups are the transitive closure.  Only contact
+    values can join accounts, so the connected components are computed over
+    contact values alone: each account ties its contacts to the smallest of
+    them (its anchor), and an account belongs to its anchor's component.
+    Accounts without contacts are groups of one.  ``group_id`` is the
+    smallest account key of the group, ``group_size`` its number of accounts.
     """
     accounts = users.where(F.col("uuid").isNotNull())
-    edges = (accounts.select(F.concat(F.lit("u:"), "uuid").alias("src"),
-                             F.explode(F.array(
-                                 F.when(F.col("mobile").isNotNull(), F.concat(F.lit("m:"), "mobile")),
-                                 F.when(F.col("email").isNotNull(), F.concat(F.lit("e:"), "email")))).alias("dst"))
-                     .where(F.col("dst").isNotNull()).distinct())
-    vertices = accounts.select(F.concat(F.lit("u:"), "uuid").alias("id")).distinct()
-    comp = connected_components(vertices, edges)
-    members = comp.where(F.col("id").startswith("u:")).select(F.expr("substring(id, 3)").alias("uuid"),
-                                                              "component")
+    contacts = (accounts.select("uuid", F.explode(F.array(
+                    F.when(F.col("mobile").isNotNull(), F.concat(F.lit("m:"), "mobile")),
+                    F.when(F.col("email").isNotNull(), F.concat(F.lit("e:"), "email")))).alias("c"))
+                .where(F.col("c").isNotNull()).distinct())
+    anchors = contacts.groupBy("uuid").agg(F.min("c").alias("anchor"))
+    edges = contacts.join(anchors, "uuid").where(F.col("c") != F.col("anchor")) \
+        .select(F.col("c").alias("src"), F.col("anchor").alias("dst"))
+    comp = connected_components(anchors.select(F.col("anchor").alias("id")), edges)
+    members = anchors.join(comp, anchors["anchor"] == comp["id"]).select("uuid", "component")
     groups = members.groupBy("component").agg(F.min("uuid").alias("group_id"), F.count("*").alias("group_size"))
-    return members.join(groups, "component").select("uuid", "group_id", "group_size")
+    linked = members.join(groups, "component").select("uuid", "group_id", "group_size")
+    alone = accounts.select("uuid").distinct().join(anchors, "uuid", "left_anti") \
+        .select("uuid", F.col("uuid").alias("group_id"), F.lit(1).cast("bigint").alias("group_size"))
+    return linked.unionByName(alone)
 
 
 def _link_counts(devices: DataFrame) -> DataFrame:
