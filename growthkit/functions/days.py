@@ -117,9 +117,13 @@ def ts_in_days(ts: Column | str, first: dt.date, last: dt.date) -> Column:
     return (c >= F.lit(day_start_ts(first))) & (c < F.lit(day_start_ts(to_date(last) + dt.timedelta(days=1))))
 
 
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
+
 def report_label_date(day: dt.date) -> str:
-    """Header text of a report day, such as ``30 Jan 2024``."""
-    return to_date(day).strftime("%d %b %Y")
+    """Header text of a report day, such as ``30 Jan 2024`` (English month, whatever the locale)."""
+    d = to_date(day)
+    return f"{d.day:02d} {MONTHS[d.month - 1]} {d.year:04d}"
 
 
 def date_label(day: Column) -> Column:

@@ -10,9 +10,13 @@ so each group is small.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthkit.functions.days import report_label_date, to_date
+
 TABLE_OPEN = "<table border='1' style='border-collapse: collapse;'>"
 TABLE_CLOSE = "</table><br>"
 
@@ -54,3 +58,15 @@ def html_tables(df: DataFrame, headers: list[Column], cells: list[Column], sort_
     body = F.array_join(F.transform("_rows", lambda r: r["tr"]), "")
     return folded.select(*group_by, F.concat(F.lit(TABLE_OPEN), F.col("_th"), body, F.lit(TABLE_CLOSE))
                          .alias("html"))
+
+
+def with_headers(report: DataFrame, first: str, as_of) -> DataFrame:
+    """A report with the mail's column headers and every cell as text (NULL as empty).
+
+    The five columns are relabelled by position: ``first`` (such as
+    ``Platform`` or ``Provider``), the day before and the report day as
+    ``dd MMM yyyy``, ``Growth`` and ``Growth %``.
+    """
+    day = to_date(as_of)
+    names = [first, report_label_date(day - dt.timedelta(days=1)), report_label_date(day), "Growth", "Growth %"]
+    return report.select(*[as_text(F.col(c)).alias(n) for c, n in zip(report.columns[:5], names)])

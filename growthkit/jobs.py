@@ -34,6 +34,7 @@ JOBS = {
     "users_snapshot_load": loads.users_snapshot_load_job,
     "meta_incremental_load": loads.meta_incremental_load_job,
     "daily_report": document.daily_report_job,
+    "report_headers": document.report_headers_job,
     "nightly_run": document.nightly_run_job,
     "report_backfill": document.report_backfill_job,
     "daily_report_backfill": document.daily_report_backfill_job,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from growthkit.functions.days import date_label, to_date, to_timestamp
 from growthkit.functions.growth import growth, growth_pct
 from growthkit.functions.identity import contact_key, platform_label
-from growthkit.functions.render import html_tables
+from growthkit.functions.render import html_tables, with_headers
 from growthkit.operators.compare import TOTAL_LABEL
 from growthkit.plans import counters as K
 from growthkit.plans import history as H
@@ -191,6 +191,13 @@ def _day(spark: SparkSession, base_dir: str, as_of) -> dt.date:
     return to_date(as_of) if as_of is not None else T.default_report_day(spark, base_dir)
 
 
+def report_headers_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The platform report as the mail shows it: dated headers, every cell as text."""
+    day = _day(spark, base_dir, as_of)
+    report = R.platform_users(T.users(spark, base_dir), T.user_devices(spark, base_dir), day)
+    return with_headers(report, "Platform", day)
+
+
 def daily_report_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """The daily document for a folder; the day defaults to the newest settings load."""
     return daily_report(T.users(spark, base_dir), T.user_devices(spark, base_dir),

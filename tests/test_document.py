@@ -107,3 +107,11 @@ def test_nightly_run_loads_then_reports(spark, tmp_path):
     second = D.nightly_run(src, hist, users, devices, G.AS_OF, at + dt.timedelta(minutes=5)).first()
     assert second["html"] == first["html"]
     assert spark.read.parquet(hist).count() == len(G.SNAPSHOTS) + 2
+
+
+def test_report_headers(spark):
+    from growthkit.functions.render import with_headers
+    users, devices, _ = G.frames(spark)
+    out = with_headers(R.platform_users(users, devices, G.AS_OF), "Platform", G.AS_OF)
+    assert out.columns == ["Platform", "29 Jan 2024", "30 Jan 2024", "Growth", "Growth %"]
+    assert [tuple(r) for r in out.collect()] == _cells(G.EXPECTED["platform_users"])
