@@ -73,8 +73,8 @@ def epoch_day_number(epoch_seconds: Column | str) -> Column:
 def epoch_utc_day(epoch_seconds: Column | str) -> Column:
     """UTC calendar day of an epoch-seconds column; NULL for NULL.
 
-    Values too large to be a date (for example milliseconds stored by
-    mistake far beyond any real day) still map to a date, far in the future.
+    Values outside the years 1..9999 (such as milliseconds stored by mistake
+    far in the future) give NULL instead of an error.
     """
     n = epoch_day_number(epoch_seconds)
     return F.when(n.between(-719162, 2932896), F.date_from_unix_date(n.cast("int")))
