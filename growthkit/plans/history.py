@@ -28,9 +28,6 @@ from growthkit.plans.reports import (DEFAULT_PROVIDERS, approx_distinct, downloa
                                      provider_rows)
 from growthkit.sources import tables as T
 
-HISTORY_COLUMNS = ("label", "day", "previous_value", "current_value", "growth", "growth_pct")
-
-
 def _finish(df: DataFrame, step: str = "day") -> DataFrame:
     return df.select(F.col("label").cast("string"), F.col(step),
                      F.col("previous_value").cast("bigint"), F.col("current_value").cast("bigint"),

@@ -11,7 +11,6 @@ into it directly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from growthkit.functions.days import ts_utc_day
 from growthkit.session import fingerprint, work_path
@@ -60,9 +59,3 @@ def meta_incremental_load_job(spark: SparkSession, base_dir: str, at=None) -> Da
     path = settings_history_path(spark, base_dir)
     bookmark = work_path(spark, "bookmarks", "meta_information", fp)
     return S.meta_incremental_load(T.meta_information(spark, base_dir), path, bookmark, at)
-
-
-def history_with_loads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The writable settings history of a folder (its own loads plus the seeded ones)."""
-    return spark.read.parquet(settings_history_path(spark, base_dir)) \
-        .select("meta_name", "meta_value", F.col("modified_at"))

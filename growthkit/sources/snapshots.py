@@ -17,7 +17,6 @@ write (never ``current_timestamp()`` evaluated twice).
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,12 +165,6 @@ def bookmark_value(spark: SparkSession, bookmark_path: str):
     return _read_bookmark(spark, bookmark_path)[1]
 
 
-def describe_load(rows: DataFrame) -> str:
-    """One-line JSON summary of a load for job logs: rows and stamp."""
-    r = rows.agg(F.count("*").alias("rows"), F.max("modified_at").alias("at")).first()
-    return json.dumps({"rows": r["rows"], "at": str(r["at"])})
-
-
 # --- histories for jobs whose input folder is read-only ------------------------
 
 def writable_history(spark: SparkSession, seed: DataFrame | None, path: str,
