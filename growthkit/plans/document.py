@@ -88,10 +88,11 @@ def daily_report(users: DataFrame, devices: DataFrame, snapshots: DataFrame, as_
     Fails when the strict download report fails.
     """
     d = to_date(as_of)
+    daily, cumulative = R.provider_reports(users, d, providers)
     parts = [_tag(R.platform_users(users, devices, d), d, "platform_users"),
-             _tag(R.daily_registrations(users, d, providers), d, "daily_registrations"),
+             _tag(daily, d, "daily_registrations"),
              _tag(R.download_growth(snapshots, d), d, "download_growth"),
-             _tag(R.provisioned_users(users, d, providers), d, "provisioned_users")]
+             _tag(cumulative, d, "provisioned_users")]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)

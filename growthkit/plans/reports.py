@@ -194,6 +194,34 @@ def provisioned_users(users: DataFrame, as_of: dt.date,
     return sort_small(with_total(as_report(per_provider)), report_order("provisioned_users"))
 
 
+def provider_reports(users: DataFrame, as_of: dt.date, providers: Sequence[str] = DEFAULT_PROVIDERS
+                     ) -> tuple[DataFrame, DataFrame]:
+    """:func:`daily_registrations` and :func:`provisioned_users` from one scan and one shuffle.
+
+    The cumulative report must group every account by provider anyway; the
+    same per-account row also records whether the account registered on
+    either day, so the daily report costs no second pass.  Both results
+    share the grouped exchange.  Returned unsorted, for documents and
+    backfills that order rows themselves.
+    """
+    cur_lo = day_start_epoch(to_date(as_of))
+    prev_lo, hi = cur_lo - 86400, cur_lo + 86400
+    t = F.col("created_at")
+    per_key = provider_rows(users, providers).groupBy(F.col("reg_platform").alias("label"), F.col("uuid").alias("k")) \
+        .agg(F.min("created_at").alias("first_t"),
+             F.max(((t >= prev_lo) & (t < cur_lo)).cast("int")).alias("on_prev"),
+             F.max(((t >= cur_lo) & (t < hi)).cast("int")).alias("on_cur"))
+    counted = F.col("k").isNotNull()
+    per_label = per_key.groupBy("label").agg(
+        F.count_if(counted & (F.col("on_prev") == 1)).alias("d_prev"),
+        F.count_if(counted & (F.col("on_cur") == 1)).alias("d_cur"),
+        F.count_if(counted & (F.col("first_t") < prev_lo + 86400)).alias("c_prev"),
+        F.count_if(counted & (F.col("first_t") < hi)).alias("c_cur"))
+    daily = with_total(as_report(per_label, previous="d_prev", current="d_cur"))
+    cumulative = with_total(as_report(per_label, previous="c_prev", current="c_cur"))
+    return daily, cumulative
+
+
 def download_growth(snapshots: DataFrame, as_of: dt.date, strict: bool = True,
                     exclude: Sequence[str] = C.EXCLUDED_PLATFORMS,
                     metric: str = C.DOWNLOADS_METRIC) -> DataFrame:

@@ -1,10 +1,12 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 
 from growthkit.operators.compare import REPORT_COLUMNS
 from growthkit.plans import reports as R
+from growthkit.sources import tables as T
 from tests import golden as G
 
 
@@ -106,3 +108,10 @@ def test_repeated_rows_change_nothing(inputs):
     assert G.rows(R.platform_users(users.union(users), devices.union(devices), G.AS_OF)) == \
         G.EXPECTED["platform_users"]
     assert G.rows(R.download_growth(snaps.union(snaps), G.AS_OF)) == G.EXPECTED["download_growth"]
+
+
+def test_provider_reports_share_one_pass(spark, inputs, data_dir):
+    for users, day in [(inputs[0], G.AS_OF), (T.users(spark, os.path.join(data_dir, "sf0.01")), "2024-01-31")]:
+        daily, cumulative = R.provider_reports(users, day)
+        assert sorted(G.rows(daily), key=repr) == sorted(G.rows(R.daily_registrations(users, day)), key=repr)
+        assert sorted(G.rows(cumulative), key=repr) == sorted(G.rows(R.provisioned_users(users, day)), key=repr)
