@@ -21,7 +21,13 @@ _APP_FOLDER = "growthkit"
 
 def build_session(master: str | None = None, app_name: str = "growthkit",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """A session configured for the reports: UTC days, AQE with skew handling, no UI."""
+    """A session configured for the reports: UTC days, adaptive execution with skew handling, no UI.
+
+    Shuffle partitions start high and adaptive execution coalesces them to
+    about 256 MB each, so one setting serves a test table and a large
+    cluster; skewed join partitions (for example one account holding many
+    rows) are split at run time.  Scans read files in 256 MB splits.
+    """
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -31,6 +37,8 @@ def build_session(master: str | None = None, app_name: str = "growthkit",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
