@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from growthkit.functions.days import report_label_date, to_date
 
+# Markup that opens and closes every table of the mailed document.
 TABLE_OPEN = "<table border='1' style='border-collapse: collapse;'>"
 TABLE_CLOSE = "</table><br>"
 

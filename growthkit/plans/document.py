@@ -41,6 +41,7 @@ SECTIONS: tuple[tuple[str, str, str], ...] = (
     ("download_growth", "Platform-wise Downloads  - ", "Platform"),
     ("provisioned_users", "BBNL & BSNL provisioned  Users - ", "Provider"),
 )
+# Mail subject; the report day is appended.
 SUBJECT_PREFIX = "Daily Report - Platform Wise Stats | "
 
 REPORT_ROW_COLUMNS = ("as_of", "report", "label", "previous_value", "current_value", "growth", "growth_pct")
