@@ -6,15 +6,14 @@ group and day (a small table: groups × days, whatever the data size), then
 lay that on a complete grid of groups and days and compare each day with the
 one before by an equi-join on the day shifted by one.  The grid is built
 with ``explode(sequence(...))`` from the distinct groups, so no cross join
-and no single-partition window is involved; running totals use a window
-partitioned by group, whose partitions hold one row per day of the range.
+and no single-partition window is involved.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -55,9 +54,3 @@ def with_previous(grid: DataFrame, values: DataFrame, keys: list[str], step: str
                 .withColumn(previous, F.coalesce(F.col("_pv"), fill))
                 .withColumn(current, F.coalesce(F.col("_v"), fill))
                 .drop("_v", "_pv"))
-
-
-def running_total(series: DataFrame, keys: list[str], order: str, value: str, out: str) -> DataFrame:
-    """Cumulative sum of ``value`` per ``keys`` in ``order`` (one row per step)."""
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return series.withColumn(out, F.sum(value).over(w))

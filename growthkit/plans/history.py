@@ -23,7 +23,7 @@ from growthkit.functions.days import (day_start_epoch, epoch_day_number, epoch_u
                                       unix_day)
 from growthkit.functions.growth import growth, growth_pct
 from growthkit.functions.identity import contact_key, platform_label
-from growthkit.operators.series import day_grid, month_grid, running_total, with_previous
+from growthkit.operators.series import day_grid, month_grid, with_previous
 from growthkit.plans.reports import (DEFAULT_PROVIDERS, approx_distinct, download_entries, platform_links,
                                      provider_rows)
 from growthkit.sources import tables as T
@@ -61,22 +61,32 @@ def _cumulative_history(rows: DataFrame, key, start: dt.date, end: dt.date) -> D
     ``rows`` holds ``label``, the key columns and ``created_at``.  A key counts
     from its earliest registration; keys first seen before the range are all
     counted on the day before it, and later ones never.
+
+    One aggregation chain reads the input once: per key (its first day),
+    per label and day (new keys), then per label the list of its days with
+    new keys, at most one entry per day of the range.  Each day's cumulative
+    counts are sums over that short list, so an expensive input such as a
+    join is never computed twice, and no window or join is needed.
     """
     base_day = unix_day(start - dt.timedelta(days=1))
-    first = (rows.where(F.col("created_at").isNotNull())
-                 .select("label", key.alias("k"), "created_at")
-                 .where(F.col("k").isNotNull())
-                 .groupBy("label", "k").agg(F.min("created_at").alias("t"))
-                 .where(F.col("t") < F.lit(day_start_epoch(end + dt.timedelta(days=1)))))
-    new = (first.select("label", F.greatest(epoch_day_number("t"), F.lit(base_day)).alias("dn"))
-                .groupBy("label", "dn").agg(F.count("*").alias("new")))
-    grid = day_grid(rows, start - dt.timedelta(days=1), end) \
-        .withColumn("dn", F.unix_date("day").cast("bigint"))
-    series = grid.join(new, ["label", "dn"], "left").fillna(0, subset=["new"])
-    cum = running_total(series, ["label"], "dn", "new", "cum")
-    return (cum.where(F.col("day") >= F.lit(start).cast("date"))
-               .select("label", "day", (F.col("cum") - F.col("new")).alias("previous_value"),
-                       F.col("cum").alias("current_value")))
+    first = rows.select("label", key.alias("k"), "created_at") \
+        .groupBy("label", "k").agg(F.min("created_at").alias("t"))
+    counted = (F.col("k").isNotNull() & F.col("t").isNotNull()
+               & (F.col("t") < F.lit(day_start_epoch(end + dt.timedelta(days=1)))))
+    per_day = first.select("label", F.when(counted, F.greatest(epoch_day_number("t"), F.lit(base_day)))
+                           .alias("dn")) \
+        .groupBy("label", "dn").agg(F.count("*").alias("n"))
+    per_label = per_day.groupBy("label").agg(
+        F.collect_list(F.when(F.col("dn").isNotNull(), F.struct("dn", "n"))).alias("news"))
+    days = per_label.select("label", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date")))
+                            .alias("day"), "news") \
+        .withColumn("d", F.unix_date("day").cast("bigint"))
+
+    def up_to(offset: int):
+        return F.aggregate(F.filter("news", lambda e: e["dn"] <= F.col("d") - offset), F.lit(0).cast("bigint"),
+                           lambda acc, e: acc + e["n"])
+
+    return days.select("label", "day", up_to(1).alias("previous_value"), up_to(0).alias("current_value"))
 
 
 def provisioned_growth_history(users: DataFrame, start: dt.date, end: dt.date,
