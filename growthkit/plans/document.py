@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from growthkit.functions.days import date_label, to_date, to_timestamp
 from growthkit.functions.growth import growth, growth_pct
-from growthkit.functions.identity import contact_key, platform_label
 from growthkit.functions.render import html_tables, with_headers
 from growthkit.operators.compare import TOTAL_LABEL
 from growthkit.plans import counters as K
@@ -116,12 +115,8 @@ def report_rows(users: DataFrame, devices: DataFrame, snapshots: DataFrame, star
     computed once and shared by all days.
     """
     s, e = to_date(start), to_date(end)
-    links = R.platform_links(users, devices)
-    everyone = (links.select("device_type", contact_key("mobile", "email").alias("k")).distinct()
-                     .groupBy("device_type").agg(F.count("*").alias("current_value"))
-                     .select(platform_label("device_type").alias("label"), "current_value"))
-    platform = H.platform_users_history(users, devices, s, e).select("label", "day", "previous_value") \
-        .join(everyone, "label", "left").fillna(0, subset=["current_value"])
+    platform = H.platform_identity_series(users, devices, s, e) \
+        .select("label", "day", "previous_value", F.col("all_keys").alias("current_value"))
     parts = [
         _day_rows(platform, "platform_users"),
         _day_rows(H.registration_growth_history(users, s, e, providers), "daily_registrations"),

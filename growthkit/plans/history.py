@@ -55,7 +55,7 @@ def registration_growth_history(users: DataFrame, start: dt.date, end: dt.date,
     return _finish(with_previous(day_grid(rows, s, e), daily, ["label"], "day", "n"))
 
 
-def _cumulative_history(rows: DataFrame, key, start: dt.date, end: dt.date) -> DataFrame:
+def _cumulative_history(rows: DataFrame, key, start: dt.date, end: dt.date, with_all: bool = False) -> DataFrame:
     """Distinct non-NULL keys registered up to each day, per label: ``label, day, previous, current``.
 
     ``rows`` holds ``label``, the key columns and ``created_at``.  A key counts
@@ -66,7 +66,9 @@ def _cumulative_history(rows: DataFrame, key, start: dt.date, end: dt.date) -> D
     per label and day (new keys), then per label the list of its days with
     new keys, at most one entry per day of the range.  Each day's cumulative
     counts are sums over that short list, so an expensive input such as a
-    join is never computed twice, and no window or join is needed.
+    join is never computed twice, and no window or join is needed.  With
+    ``with_all`` the output also has ``all_keys``: every non-NULL key of the
+    label, whatever its registration time.
     """
     base_day = unix_day(start - dt.timedelta(days=1))
     first = rows.select("label", key.alias("k"), "created_at") \
@@ -74,19 +76,21 @@ def _cumulative_history(rows: DataFrame, key, start: dt.date, end: dt.date) -> D
     counted = (F.col("k").isNotNull() & F.col("t").isNotNull()
                & (F.col("t") < F.lit(day_start_epoch(end + dt.timedelta(days=1)))))
     per_day = first.select("label", F.when(counted, F.greatest(epoch_day_number("t"), F.lit(base_day)))
-                           .alias("dn")) \
-        .groupBy("label", "dn").agg(F.count("*").alias("n"))
+                           .alias("dn"), F.col("k").isNotNull().alias("has_key")) \
+        .groupBy("label", "dn").agg(F.count("*").alias("n"), F.count_if("has_key").alias("keys"))
     per_label = per_day.groupBy("label").agg(
-        F.collect_list(F.when(F.col("dn").isNotNull(), F.struct("dn", "n"))).alias("news"))
+        F.collect_list(F.when(F.col("dn").isNotNull(), F.struct("dn", "n"))).alias("news"),
+        F.sum("keys").alias("all_keys"))
+    extra = ["all_keys"] if with_all else []
     days = per_label.select("label", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date")))
-                            .alias("day"), "news") \
+                            .alias("day"), "news", *extra) \
         .withColumn("d", F.unix_date("day").cast("bigint"))
 
     def up_to(offset: int):
         return F.aggregate(F.filter("news", lambda e: e["dn"] <= F.col("d") - offset), F.lit(0).cast("bigint"),
                            lambda acc, e: acc + e["n"])
 
-    return days.select("label", "day", up_to(1).alias("previous_value"), up_to(0).alias("current_value"))
+    return days.select("label", "day", up_to(1).alias("previous_value"), up_to(0).alias("current_value"), *extra)
 
 
 def provisioned_growth_history(users: DataFrame, start: dt.date, end: dt.date,
@@ -97,17 +101,23 @@ def provisioned_growth_history(users: DataFrame, start: dt.date, end: dt.date,
     return _finish(_cumulative_history(rows, F.col("uuid"), s, e))
 
 
+def platform_identity_series(users: DataFrame, devices: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per platform label and day of ``start..end``: identities registered up to the day before and
+    up to the day, and ``all_keys``, every identity of the label whatever its date."""
+    s, e = _range(start, end)
+    joined = platform_links(users, devices).select(F.col("device_type").alias("label"), "created_at",
+                                                   "mobile", "email")
+    per_type = _cumulative_history(joined, contact_key("mobile", "email"), s, e, with_all=True)
+    return per_type.withColumn("label", platform_label("label"))
+
+
 def platform_users_history(users: DataFrame, devices: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Cumulative distinct people per device platform at the end of every day of ``start..end``.
 
     Registrations after the day, or without a time, never count (the
     backdated form of the platform report).
     """
-    s, e = _range(start, end)
-    joined = platform_links(users, devices).select(F.col("device_type").alias("label"), "created_at",
-                                                   "mobile", "email")
-    per_type = _cumulative_history(joined, contact_key("mobile", "email"), s, e)
-    return _finish(per_type.withColumn("label", platform_label("label")))
+    return _finish(platform_identity_series(users, devices, start, end))
 
 
 def download_growth_history(snapshots: DataFrame, start: dt.date, end: dt.date,
