@@ -78,3 +78,15 @@ def test_total_branch_reuses_group_exchange(tables):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in final or "Reused" in final
+
+
+def _joins(df):
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    return sum(1 for line in text.splitlines() if "Join " in line)
+
+
+def test_histories_read_the_link_join_once(tables):
+    users, devices, _ = tables
+    start = DAY - dt.timedelta(days=60)
+    assert _joins(H.platform_identity_series(users, devices, start, DAY)) == 1
+    assert _joins(R.platform_users(users, devices, DAY)) == 2  # the rows and the Total (reused exchange)
