@@ -5,7 +5,8 @@
     python -m growthkit run report_backfill --tables /data/tables --start 2024-01-01 --end 2024-01-31
 
 Options other than ``--tables`` and ``--out`` are passed to the job as
-keyword arguments (``--as-of`` becomes ``as_of``).
+keyword arguments (``--as-of`` becomes ``as_of``; ``true``/``false`` become
+booleans).
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     for key in it:
         if not key.startswith("--"):
             parser.error(f"unexpected argument {key}")
-        kwargs[key[2:].replace("-", "_")] = next(it)
+        value = next(it)
+        kwargs[key[2:].replace("-", "_")] = {"true": True, "false": False}.get(value.lower(), value)
     spark = build_session(master=args.master)
     df = JOBS[args.job](spark, args.tables, **kwargs)
     if args.out:
