@@ -10,11 +10,14 @@ later jobs will see.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from growthkit.session import work_path
+
 log = logging.getLogger(__name__)
 
 
@@ -69,3 +72,18 @@ def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
         log.warning("dropping columns not in the target schema: %s", ", ".join(extra))
     return df.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
                        for f in schema.fields])
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result as a Parquet table under the shared folder and read it back.
+
+    Later steps that read a result several times then scan the table
+    instead of recomputing its plan, and the lineage is cut there, so a lost
+    executor recomputes from the table.  Each call writes a new folder under
+    ``<spark.checkpoint.dir>/growthkit/stages``; the returned DataFrame reads
+    it, so the folder is left in place.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "stages", uuid.uuid4().hex, name)
+    df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
+    return spark.read.parquet(path)
