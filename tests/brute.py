@@ -17,12 +17,8 @@ def utc_day(ts):
     return ts.astimezone(dt.timezone.utc).date()
 
 
-class _Dup(ValueError):
-    pass
-
-
-def _top_level_pairs(pairs):
-    return pairs
+class _Pairs(list):
+    """The name/value pairs of one parsed JSON object, in document order."""
 
 
 def strict_object(doc):
@@ -30,11 +26,11 @@ def strict_object(doc):
     if doc is None or doc == "":
         return None
     try:
-        top = json.loads(doc, object_pairs_hook=lambda p: p,
+        top = json.loads(doc, object_pairs_hook=_Pairs,
                          parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except (ValueError, RecursionError):
         return None
-    if not isinstance(top, list):
+    if not isinstance(top, _Pairs):
         return None
     keys = [k for k, _ in top]
     if len(keys) != len(set(keys)):

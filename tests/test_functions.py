@@ -37,7 +37,7 @@ def test_report_label_date():
     ('{"a":"1"}', False), ("", False), (None, False), ("{}", False), ('{"a":null}', False),
     ('{"a":"1"} x', True), ('{"a":"1"}{"b":2}', True), ('{"a":1},{"b":2}', True), ('{"a":1}]', True),
     ("{'a':'1'}", True), ('{"a":01}', True), ('{"a":NaN}', True), ('{"a":"1"', True), ("null", True),
-    ("[1]", True), ('{"a":1,"a":2}', True), ("not json", True), ("  ", True),
+    ("[1]", True), ('[["a", 1]]', True), ('{"a":1,"a":2}', True), ("not json", True), ("  ", True),
 ])
 def test_strict_documents(spark, doc, malformed):
     row = spark.createDataFrame([(doc,)], "d string").select(C.document_is_malformed("d").alias("m")).first()
