@@ -99,3 +99,11 @@ def test_batch_rerun_reuses_stamp_and_skips_write(spark, tmp_path):
     write(batch, 0)
     write(batch, 0)  # the same batch again, as after a failure before its commit
     assert spark.read.parquet(history).count() == 1
+
+
+def test_stream_job_rerun_returns_the_same_table(spark, sf):
+    first = sorted(map(tuple, SR.registrations_stream_job(spark, sf).collect()))
+    again = sorted(map(tuple, SR.registrations_stream_job(spark, sf).collect()))
+    assert first == again and len(first) > 0
+    loaded = loader.meta_snapshot_stream_load_job(spark, sf).count()
+    assert loader.meta_snapshot_stream_load_job(spark, sf).count() == loaded
