@@ -30,9 +30,14 @@ from growthkit.streaming.runner import run_until_caught_up, start_complete, tabl
 
 
 def registrations_stream(users: DataFrame, providers: Sequence[str] = DEFAULT_PROVIDERS) -> DataFrame:
-    """Per provider and UTC day of registration: distinct non-NULL accounts (0 if only NULL keys)."""
+    """Per provider and UTC day of registration: distinct non-NULL accounts (0 if only NULL keys).
+
+    Registration times with no calendar day (beyond the year 9999, such as
+    milliseconds stored by mistake) can be no report day and are left out.
+    """
     rows = users.where(F.col("reg_platform").isin(list(providers)) & F.col("created_at").isNotNull()) \
-        .select(F.col("reg_platform").alias("label"), epoch_utc_day("created_at").alias("day"), "uuid")
+        .select(F.col("reg_platform").alias("label"), epoch_utc_day("created_at").alias("day"), "uuid") \
+        .where(F.col("day").isNotNull())
     return (rows.dropDuplicates(["label", "day", "uuid"])
                 .groupBy("label", "day").agg(F.count("uuid").alias("registrations")))
 

@@ -52,8 +52,10 @@ def test_registrations_stream(spark, sf, tmp_path):
         for r in R.daily_registrations(users, day).collect():
             if r["label"] != "Total" and r["current_value"]:
                 assert rows[(r["label"], day)] == r["current_value"]
+    # Registration times beyond the year 9999 have no calendar day.
     assert sum(rows.values()) == users.where(F.col("reg_platform").isin("BBNL", "BSNL")
                                              & F.col("created_at").isNotNull()
+                                             & (F.col("created_at") < 253402300800)
                                              & F.col("uuid").isNotNull()) \
         .select("reg_platform", F.floor(F.col("created_at") / 86400), "uuid").distinct().count()
 
