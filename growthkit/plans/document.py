@@ -212,9 +212,10 @@ def nightly_run_job(spark: SparkSession, base_dir: str, as_of=None, at=None) ->
     if at is None:
         now = dt.datetime.now(dt.timezone.utc)
         at = now if now.date() == day else to_timestamp(day + dt.timedelta(days=1)) - dt.timedelta(microseconds=1)
-    path = settings_history_path(spark, base_dir)
+    path = settings_history_path(spark, base_dir, owner="nightly")
     return nightly_run(T.meta_information(spark, base_dir), path, T.users(spark, base_dir),
-                       T.user_devices(spark, base_dir), day, at, table=f"settings_history_{fingerprint(base_dir)}")
+                       T.user_devices(spark, base_dir), day, at,
+                       table=f"nightly_settings_history_{fingerprint(base_dir)}")
 
 
 def report_backfill_job(spark: SparkSession, base_dir: str, start=None, end=None, strict: bool = False

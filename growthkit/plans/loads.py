@@ -18,10 +18,15 @@ from growthkit.sources import snapshots as S
 from growthkit.sources import tables as T
 
 
-def settings_history_path(spark: SparkSession, base_dir: str, partitioned: bool = False) -> str:
-    """The writable settings history for a source folder, seeded with its history once."""
+def settings_history_path(spark: SparkSession, base_dir: str, partitioned: bool = False,
+                          owner: str = "loads") -> str:
+    """The writable settings history for a source folder, seeded with its history once.
+
+    Each ``owner`` (a job) gets its own copy, so different jobs running at
+    the same time never append into one folder.
+    """
     kind = "meta_snapshots_by_day" if partitioned else "meta_snapshots"
-    path = work_path(spark, "history", kind, fingerprint(base_dir))
+    path = work_path(spark, "history", owner, kind, fingerprint(base_dir))
     seed = T.meta_snapshots(spark, base_dir).select("meta_name", "meta_value", "modified_at")
     if partitioned:
         seed = seed.withColumn("snapshot_date", ts_utc_day("modified_at"))
@@ -56,6 +61,6 @@ def users_snapshot_load_job(spark: SparkSession, base_dir: str, at=None) -> Data
 def meta_incremental_load_job(spark: SparkSession, base_dir: str, at=None) -> DataFrame:
     """Append the settings rows changed since the last committed bookmark; return them."""
     fp = fingerprint(base_dir)
-    path = settings_history_path(spark, base_dir)
+    path = settings_history_path(spark, base_dir, owner="incremental")
     bookmark = work_path(spark, "bookmarks", "meta_information", fp)
     return S.meta_incremental_load(T.meta_information(spark, base_dir), path, bookmark, at)
