@@ -20,7 +20,7 @@ from growthkit.session import fingerprint, work_path
 from growthkit.sources import snapshots as S
 from growthkit.sources import tables as T
 from growthkit.sources.sinks import path_exists
-from growthkit.streaming.runner import run_until_caught_up, table_stream
+from growthkit.streaming.runner import STATE_VERSION, run_until_caught_up, table_stream
 
 
 def _text(spark: SparkSession, path: str) -> str | None:
@@ -88,7 +88,7 @@ def meta_snapshot_stream_load_job(spark: SparkSession, base_dir: str) -> DataFra
     The history starts empty, so the result is exactly the rows the stream
     appended over all runs.
     """
-    key = fingerprint(base_dir)
+    key = fingerprint(base_dir, STATE_VERSION)
     history = work_path(spark, "streams", "settings_load", key, "history")
     query = start_stream_load(table_stream(spark, base_dir, T.META_INFORMATION), history,
                               work_path(spark, "streams", "settings_load", key))

@@ -26,7 +26,7 @@ from growthkit.operators.measures import explode_counters
 from growthkit.plans.reports import DEFAULT_PROVIDERS
 from growthkit.session import fingerprint, work_path
 from growthkit.sources import tables as T
-from growthkit.streaming.runner import run_until_caught_up, start_complete, table_stream
+from growthkit.streaming.runner import STATE_VERSION, run_until_caught_up, start_complete, table_stream
 
 
 def registrations_stream(users: DataFrame, providers: Sequence[str] = DEFAULT_PROVIDERS) -> DataFrame:
@@ -68,7 +68,7 @@ def platform_users_stream(devices: DataFrame, users: DataFrame) -> DataFrame:
 # --- jobs over a folder of tables ---------------------------------------------
 
 def _run(spark: SparkSession, name: str, base_dir: str, result: DataFrame) -> DataFrame:
-    key = fingerprint(base_dir)
+    key = fingerprint(base_dir, STATE_VERSION)
     table = work_path(spark, "streams", name, key, "result")
     query = start_complete(result, table, work_path(spark, "streams", name, key, "checkpoint"))
     run_until_caught_up(query)

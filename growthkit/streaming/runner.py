@@ -17,6 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+# Version of the stream plans' state layout.  A checkpoint is only resumed by
+# the same plan; changing a stream's logic bumps this so jobs start from a
+# new checkpoint folder instead of resuming state the new plan cannot use.
+STATE_VERSION = "2"
+
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
