@@ -62,5 +62,6 @@ def meta_incremental_load_job(spark: SparkSession, base_dir: str, at=None) -> Da
     """Append the settings rows changed since the last committed bookmark; return them."""
     fp = fingerprint(base_dir)
     path = settings_history_path(spark, base_dir, owner="incremental")
-    bookmark = work_path(spark, "bookmarks", "meta_information", fp)
+    # The bookmark lives beside the history it was committed with.
+    bookmark = work_path(spark, "history", "incremental", "bookmarks", fp)
     return S.meta_incremental_load(T.meta_information(spark, base_dir), path, bookmark, at)
