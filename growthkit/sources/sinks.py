@@ -87,3 +87,19 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, "stages", uuid.uuid4().hex, name)
     df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
     return spark.read.parquet(path)
+
+
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str | None = None) -> DataFrame:
+    """Store ``df`` as a catalog table bucketed and sorted by ``key`` and return it.
+
+    Tables bucketed on the same key with the same number of buckets join
+    and group on that key without a shuffle: the platform reports then fold
+    links per account and join them to the accounts in place.  Use the same
+    ``buckets`` for the account table (``uuid``) and the link table
+    (``user_id``).
+    """
+    w = df.write.mode("overwrite").option("compression", "snappy").bucketBy(buckets, key).sortBy(key)
+    if path:
+        w = w.option("path", path)
+    w.saveAsTable(table)
+    return df.sparkSession.table(table)

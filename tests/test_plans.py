@@ -90,3 +90,19 @@ def test_histories_read_the_link_join_once(tables):
     start = DAY - dt.timedelta(days=60)
     assert _joins(H.platform_identity_series(users, devices, start, DAY)) == 1
     assert _joins(R.platform_users(users, devices, DAY)) == 2  # the rows and the Total (reused exchange)
+
+
+def test_bucketed_tables_join_without_shuffle(spark, tables, tmp_path):
+    from growthkit.sources.sinks import write_bucketed
+    users, devices, _ = tables
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bu = write_bucketed(users, "accounts_by_key", "uuid", 8, str(tmp_path / "accounts"))
+        bd = write_bucketed(devices, "links_by_key", "user_id", 8, str(tmp_path / "links"))
+        df = R.platform_links(bu, bd)
+        text = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in text and "Exchange hashpartitioning" not in text
+        assert sorted(map(tuple, df.collect())) == sorted(map(tuple, R.platform_links(users, devices).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
