@@ -18,6 +18,7 @@ JOBS = {
     "provisioned_growth_history": history.provisioned_growth_history_job,
     "platform_users_history": history.platform_users_history_job,
     "download_growth_history": history.download_growth_history_job,
+    "device_link_history": history.device_link_history_job,
     "monthly_registration_growth": history.monthly_registration_growth_job,
     "registration_history_approx": history.registration_history_approx_job,
     "counters_exploded": counters.counters_exploded_job,

@@ -22,7 +22,7 @@ from growthkit.functions import counters as C
 from growthkit.functions.days import (day_start_epoch, epoch_day_number, epoch_utc_day, to_date, ts_utc_day,
                                       unix_day)
 from growthkit.functions.growth import growth, growth_pct
-from growthkit.functions.identity import contact_key, platform_label
+from growthkit.functions.identity import COUNTED_DEVICE_TYPES, contact_key, platform_label
 from growthkit.operators.series import day_grid, month_grid, with_previous
 from growthkit.plans.reports import (DEFAULT_PROVIDERS, approx_distinct, download_entries, platform_links,
                                      provider_rows)
@@ -120,6 +120,28 @@ def platform_users_history(users: DataFrame, devices: DataFrame, start: dt.date,
     return _finish(platform_identity_series(users, devices, start, end))
 
 
+def device_link_history(users: DataFrame, devices: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Distinct people per device platform by the day of their first sign-in there, for ``start..end``.
+
+    Like :func:`platform_users_history` (active accounts, counted codes,
+    identity text), but a person counts on a platform from the earliest
+    link time (``user_devices.created_at``, UTC day) of any of their
+    accounts on it, whatever the accounts' registration dates; links
+    without a time never count.  It shows when people adopted a platform.
+    Links are first reduced to the earliest time per account and code, so
+    an account with very many links becomes one row per code and task.
+    """
+    s, e = _range(start, end)
+    first_link = (devices.where(F.col("device_type").isin(list(COUNTED_DEVICE_TYPES))
+                                & F.col("user_id").isNotNull())
+                         .groupBy("user_id", "device_type").agg(F.min("created_at").alias("linked_at")))
+    accounts = users.where(F.col("status") == 0).select("uuid", "mobile", "email")
+    rows = first_link.join(accounts, first_link["user_id"] == accounts["uuid"], "inner") \
+        .select(F.col("device_type").alias("label"), F.col("linked_at").alias("created_at"), "mobile", "email")
+    per_type = _cumulative_history(rows, contact_key("mobile", "email"), s, e)
+    return _finish(per_type.withColumn("label", platform_label("label")))
+
+
 def download_growth_history(snapshots: DataFrame, start: dt.date, end: dt.date,
                             exclude: Sequence[str] = C.EXCLUDED_PLATFORMS,
                             metric: str = C.DOWNLOADS_METRIC, strict: bool = False) -> DataFrame:
@@ -203,6 +225,12 @@ def platform_users_history_job(spark: SparkSession, base_dir: str, start=None, e
     return platform_users_history(T.users(spark, base_dir), T.user_devices(spark, base_dir), s, e)
 
 
+def device_link_history_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """People per platform by first sign-in day, for every day the settings history covers, unless given."""
+    s, e = _span(spark, base_dir, start, end)
+    return device_link_history(T.users(spark, base_dir), T.user_devices(spark, base_dir), s, e)
+
+
 def download_growth_history_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """Daily highest download counts per platform against the day before, over the history's days."""
     s, e = _span(spark, base_dir, start, end)

@@ -98,3 +98,34 @@ def test_approx_registration_history_close(sf_inputs):
             assert approx[k] == 0
         else:
             assert abs(approx[k] - v) <= 0.05 * v
+
+
+@pytest.mark.parametrize("which", ["golden", "sf"])
+def test_device_link_history_brute_force(which, golden_inputs, sf_inputs):
+    users, devices, _ = golden_inputs if which == "golden" else sf_inputs
+    labels = {1: "Android", 2: "iOS", 3: "Website", 4: "Android TV", 5: "Fire TV Stick", 7: "Apple TV",
+              8: "LG", 9: "Samsung", 10: "Jio TV"}
+    accounts = {}
+    for u in users.collect():
+        if u["status"] == 0 and u["uuid"] is not None:
+            accounts.setdefault(u["uuid"], []).append(f"{u['mobile'] or ''}_{u['email'] or ''}")
+    first = {}
+    present = set()
+    for d in devices.collect():
+        if d["device_type"] not in labels or d["user_id"] not in accounts:
+            continue
+        for person in accounts[d["user_id"]]:
+            key = (labels[d["device_type"]], person)
+            present.add(key[0])
+            t = d["created_at"]
+            if t is not None and (key not in first or first[key] is None or t < first[key]):
+                first[key] = t
+            first.setdefault(key, None)
+    got = {(r["label"], r["day"]): (r["previous_value"], r["current_value"])
+           for r in H.device_link_history(users, devices, DAYS[0], DAYS[-1]).collect()}
+    for day in DAYS:
+        end_prev = (day - dt.date(1970, 1, 1)).days * 86400
+        for label in present:
+            times = [t for (lab, _), t in first.items() if lab == label and t is not None]
+            want = (sum(t < end_prev for t in times), sum(t < end_prev + 86400 for t in times))
+            assert got[(label, day)] == want
