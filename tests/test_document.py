@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from growthkit.plans import document as D
 from growthkit.plans import reports as R
@@ -115,3 +116,25 @@ def test_report_headers(spark):
     out = with_headers(R.platform_users(users, devices, G.AS_OF), "Platform", G.AS_OF)
     assert out.columns == ["Platform", "29 Jan 2024", "30 Jan 2024", "Growth", "Growth %"]
     assert [tuple(r) for r in out.collect()] == _cells(G.EXPECTED["platform_users"])
+
+
+def test_nightly_run_stops_when_the_load_fails(spark, tmp_path):
+    users, devices, snaps = G.frames(spark)
+    hist = str(tmp_path / "hist")
+    snaps.write.parquet(hist)
+    # A made-up source that fails when it is read, like an unreachable database.
+    broken = spark.range(3).select(F.raise_error(F.lit("source unreachable")).cast("string").alias("meta_name"),
+                                   F.lit("x").alias("meta_value"))
+    with pytest.raises(Exception):
+        D.nightly_run(broken, hist, users, devices, G.AS_OF, dt.datetime(2024, 1, 30, 23, tzinfo=dt.timezone.utc))
+    assert spark.read.parquet(hist).count() == len(G.SNAPSHOTS)
+
+
+def test_daily_report_fails_with_the_download_report(spark):
+    users, devices, snaps = G.frames(spark)
+    # A made-up cut-off counter document on the report day.
+    bad = snaps.unionByName(spark.createDataFrame(
+        [("APP_DOWNLOADS", '{"Android":"1', dt.datetime(2024, 1, 30, 7, tzinfo=dt.timezone.utc))],
+        G.SNAPSHOTS_SCHEMA))
+    with pytest.raises(Exception):
+        D.daily_report(users, devices, bad, G.AS_OF).collect()
