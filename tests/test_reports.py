@@ -115,3 +115,17 @@ def test_provider_reports_share_one_pass(spark, inputs, data_dir):
         daily, cumulative = R.provider_reports(users, day)
         assert sorted(G.rows(daily), key=repr) == sorted(G.rows(R.daily_registrations(users, day)), key=repr)
         assert sorted(G.rows(cumulative), key=repr) == sorted(G.rows(R.provisioned_users(users, day)), key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_platform_users_approx_within_five_percent(spark, data_dir, scale):
+    d = os.path.join(data_dir, scale)
+    users, devices = T.users(spark, d), T.user_devices(spark, d)
+    exact = {r["label"]: r for r in R.platform_users(users, devices, "2024-01-31").collect()}
+    approx = {r["label"]: r for r in R.platform_users_approx(users, devices, "2024-01-31").collect()}
+    assert exact.keys() == approx.keys()
+    for label, a in approx.items():
+        for col in ("previous_value", "current_value"):
+            want = exact[label][col]
+            assert a[col] == want if want == 0 else abs(a[col] - want) <= 0.05 * want
+        assert a["growth"] == a["current_value"] - a["previous_value"]
