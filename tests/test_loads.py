@@ -1,10 +1,12 @@
 """Snapshot loads: stamps, schema alignment, partitions, bookmarks, and feeding the download report."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from growthkit.plans import loads as L
 from growthkit.plans import reports as R
 from growthkit.sources import snapshots as S
 from tests import golden as G
@@ -89,3 +91,13 @@ def test_incremental_bookmark_and_resume(spark, tmp_path):
     # A rerun with the same stamp does not append the rows again.
     again = S.meta_incremental_load(src2, hist, mark, at=at2)
     assert again.count() == 1 and spark.read.parquet(hist).count() == 4
+
+
+def test_folder_load_job_seeds_once_and_appends(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    history = L.settings_history_path(spark, folder)
+    before = spark.read.parquet(history).count()
+    for hour in (6, 7):
+        out = L.meta_snapshot_load_job(spark, folder, at=dt.datetime(2024, 2, 1, hour, tzinfo=UTC))
+        assert out.count() == spark.read.parquet(f"{folder}/meta_information.parquet").count()
+    assert spark.read.parquet(history).count() == before + 2 * out.count()
