@@ -9,8 +9,8 @@ and whether each value is a count:
 * A strict object has double-quoted names, no repeated top-level name, no
   ``NaN``/``Infinity``, no leading zeros, and nothing after the closing brace.
   Spark's JSON reader stops after the first value, so the document is parsed
-  wrapped as ``[doc,null]``: any trailing text either breaks the array or
-  changes its length, which the check sees.
+  in an array in front of its own hash.  The hash must come second: no
+  document can hold it, so one that closes the array early is found out.
 * A count is a JSON number or string made of an optional minus sign and
   ASCII digits that fits in a ``bigint``.  JSON ``null`` is "no count".
 
@@ -29,7 +29,7 @@ DOWNLOADS_METRIC = "APP_DOWNLOADS"
 # Platform labels the download report leaves out (exact, case-sensitive).
 EXCLUDED_PLATFORMS: tuple[str, ...] = ("Roku", "Vidaa")
 
-COUNT_PATTERN = r"^-?[0-9]+$"
+COUNT_PATTERN = r"^-?[0-9]+\z"
 
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
@@ -62,8 +62,10 @@ def strict_object(doc: Column | str) -> Column:
     d = _c(doc)
     keys = F.json_object_keys(d)
     unique_keys = F.size(keys) == F.size(F.array_distinct(keys))
-    wrapped = F.from_json(F.concat(F.lit("["), d, F.lit(",null]")), "array<map<string,string>>", _STRICT_JSON)
-    single = (F.size(wrapped) == 2) & F.get(wrapped, 1).isNull()
+    seal = F.sha2(d.cast("binary"), 256)
+    wrapped = F.from_json(F.concat(F.lit("["), d, F.lit(',{"k":"'), seal, F.lit('"}]')), "array<map<string,string>>",
+                          _STRICT_JSON)
+    single = F.coalesce((F.size(wrapped) == 2) & (F.try_element_at(F.get(wrapped, 1), F.lit("k")) == seal), F.lit(False))
     # Parse only documents whose top-level names are unique, so that building
     # the map never meets a duplicate key.
     return F.when(unique_keys, F.when(single, F.get(wrapped, 0)))

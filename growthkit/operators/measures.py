@@ -96,13 +96,14 @@ def explode_counters(df: DataFrame, doc: str = "meta_value", strict: bool = True
     """
     d = F.col(doc)
     if strict:
-        d = C.fail_on(C.document_is_malformed(d), "malformed download counter document", d)
+        # Every value is checked before the rows exist, so a later filter on
+        # labels cannot remove a bad one unseen.
+        bad = F.exists(F.map_values(C.strict_object(d)), C.is_bad_count)
+        d = C.fail_on(C.document_is_malformed(d), "malformed download counter document",
+                      C.fail_on(bad, "unreadable download count", d))
     # The parse sits inside explode so that it only ever sees the rows that
     # survived the caller's filters.
     exploded = df.select(*keep, F.explode(C.strict_object(d)).alias("raw_key", "raw_value"))
     v = F.col("raw_value")
-    downloads = C.count_value(v)
-    if strict:
-        downloads = C.fail_on(C.is_bad_count(v), "unreadable download count", downloads)
     return exploded.select(*keep, "raw_key", C.counter_label("raw_key").alias("label"),
-                           downloads.alias("downloads"))
+                           C.count_value(v).alias("downloads"))

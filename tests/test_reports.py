@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from growthkit.operators.compare import REPORT_COLUMNS
+from growthkit.plans import counters as K
 from growthkit.plans import reports as R
 from growthkit.sources import tables as T
 from tests import golden as G
@@ -129,3 +130,13 @@ def test_platform_users_approx_within_five_percent(spark, data_dir, scale):
             want = exact[label][col]
             assert a[col] == want if want == 0 else abs(a[col] - want) <= 0.05 * want
         assert a["growth"] == a["current_value"] - a["previous_value"]
+
+
+@pytest.mark.parametrize("document", ['{"Roku":"abc","iOS":"5"}', '{"iOS":"5"},null]junk', '{"iOS":"123\\n"}'])
+def test_bad_counters_fail_the_report_and_are_quarantined(spark, document):
+    # Made-up settings rows: a bad count under an excluded label, text after the object, a newline in a count.
+    rows = spark.createDataFrame([("APP_DOWNLOADS", document, dt.datetime(2024, 1, 30, 6))],
+                                 "meta_name string, meta_value string, modified_at timestamp")
+    with pytest.raises(Exception, match="download count"):
+        R.download_growth(rows, dt.date(2024, 1, 30)).collect()
+    assert K.counter_quarantine(rows).count() == 1
