@@ -24,7 +24,7 @@ from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, Stru
                                TimestampType)
 
 from growthkit.functions.days import to_timestamp, ts_utc_day
-from growthkit.sources.sinks import align_to_schema, path_exists, register_table
+from growthkit.sources.sinks import align_to_schema, path_exists, register_table, stage_table
 
 SETTINGS_HISTORY_SCHEMA = StructType([StructField("meta_name", StringType()),
                                       StructField("meta_value", StringType()),
@@ -51,34 +51,38 @@ def history_schema(spark: SparkSession, path: str, table: str | None, default: S
     if table and spark.catalog.tableExists(table):
         return spark.table(table).schema
     if path_exists(spark, path):
-        try:
-            return spark.read.parquet(path).schema
-        except Exception:
-            return default
+        return spark.read.parquet(path).schema
     return default
 
 
 def append_snapshot(df: DataFrame, path: str, at: dt.datetime, table: str | None = None,
-                    partition_by: tuple[str, ...] = (), default_schema: StructType = SETTINGS_HISTORY_SCHEMA
-                    ) -> DataFrame:
-    """Stamp ``df`` with ``at``, align it to the history schema and append it; return the appended rows."""
+                    partition_by: tuple[str, ...] = (), default_schema: StructType = SETTINGS_HISTORY_SCHEMA,
+                    resume: bool = False) -> DataFrame:
+    """Stamp ``df`` with ``at``, align it to the history schema and append it; return this load's rows.
+
+    ``resume`` completes a load that stopped part-way: only rows that the
+    history does not yet hold under the stamp are appended.
+    """
     spark = df.sparkSession
     schema = history_schema(spark, path, table, default_schema)
     stamped = stamp(df, at)
     if "snapshot_date" in schema.fieldNames():
         stamped = stamped.withColumn("snapshot_date", ts_utc_day("modified_at"))
     rows = align_to_schema(stamped, schema)
-    w = rows.write.mode("append").option("compression", "snappy")
+    # The load is written to a folder of its own first: that is what this run
+    # appends and returns, whatever else the history holds under the same stamp.
+    load = stage_table(rows, "load")
+    missing = load
+    if resume and path_exists(spark, path):
+        held = spark.read.parquet(path).where(F.col("modified_at") == F.lit(load_time(at)).cast("timestamp"))
+        missing = load.exceptAll(align_to_schema(held, schema))
+    w = missing.write.mode("append").option("compression", "snappy")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     if table:
         register_table(spark, table, path, bool(partition_by))
-    history = spark.table(table) if table else spark.read.parquet(path)
-    appended = history.where(F.col("modified_at") == F.lit(load_time(at)).cast("timestamp"))
-    if partition_by and "snapshot_date" in partition_by:
-        appended = appended.where(F.col("snapshot_date") == F.lit(load_time(at).date()))
-    return appended.select(*schema.fieldNames())
+    return load
 
 
 def meta_snapshot_load(source: DataFrame, history_path: str, at=None, table: str | None = None) -> DataFrame:
@@ -106,63 +110,67 @@ def users_snapshot_load(source: DataFrame, history_path: str, at=None, table: st
 
 # --- incremental loads -------------------------------------------------------
 
-def _read_bookmark(spark: SparkSession, bookmark_path: str):
-    """The committed bookmark: ``(found, value)`` from the newest commit file."""
+_RUN = "n bigint, state string, run string, since string, bookmark string"
+
+
+def _last_run(spark: SparkSession, bookmark_path: str):
+    """The newest entry of the run log: None, a ``begun`` run that has not finished, or a ``done`` one."""
     if not path_exists(spark, bookmark_path):
-        return False, None
-    rows = spark.read.json(bookmark_path, schema="run string, bookmark string").collect()
-    if not rows:
-        return False, None
-    last = max(rows, key=lambda r: r["run"])
-    return True, (to_timestamp(last["bookmark"]) if last["bookmark"] else None)
+        return None
+    return spark.read.json(bookmark_path, schema=_RUN).orderBy(F.desc_nulls_last("n"), F.desc("state"), F.desc("run")).first()
+
+
+def _log_run(spark: SparkSession, bookmark_path: str, *values) -> None:
+    spark.createDataFrame([values], _RUN).coalesce(1).write.mode("append").json(bookmark_path)
 
 
 def meta_incremental_load(source: DataFrame, history_path: str, bookmark_path: str, at=None,
-                          table: str | None = None) -> DataFrame:
-    """Append only the settings rows changed since the last committed load.
-
-    The bookmark is the highest ``updated_at`` taken so far.  It is stored as
-    one small commit file per run, written *after* the rows are appended and
-    named by the load stamp.  A run that stops before that file exists leaves
-    the old bookmark in force; its rerun, given the same stamp (the run's
-    logical load time), finds the rows already appended under that stamp and
-    does not append them again.  On the first run (no bookmark) every row is
-    taken, including rows without ``updated_at``.
+                          table: str | None = None, bookmark=None) -> DataFrame:
+    """Append only the settings rows changed since the last committed load; return them.
+
+    The bookmark is the highest ``updated_at`` taken so far.  A run logs its
+    load time and new bookmark before it appends, and that it is done
+    afterwards.  After a stop, the next run finishes the logged one: same rows,
+    same load time, and only what the history lacks is appended.  On the first
+    run every row is taken, including rows without ``updated_at``.  ``bookmark``
+    takes the rows changed since a given time instead.
     """
     spark = source.sparkSession
-    ts = load_time(at)
-    found, bookmark = _read_bookmark(spark, bookmark_path)
-    if not found:
-        taken = source
-    elif bookmark is None:
+    last = _last_run(spark, bookmark_path)
+    resume = last is not None and last["state"] == "begun"
+    ts = to_timestamp(last["run"]) if resume else load_time(at)
+    since = last["since"] if resume else to_timestamp(bookmark).isoformat() if bookmark is not None \
+        else None if last is None else last["bookmark"] or "none"
+    taken = source
+    if since is not None:
         taken = source.where(F.col("updated_at").isNotNull())
-    else:
-        taken = source.where(F.col("updated_at") > F.lit(bookmark))
-    micros = taken.agg(F.unix_micros(F.max("updated_at"))).first()[0]
-    new_mark = None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + \
-        dt.timedelta(microseconds=micros)
-    mark = new_mark if new_mark is not None else bookmark
-    appended = _append_once(taken, history_path, ts, table)
-    commit = {"run": ts.isoformat(), "bookmark": mark.isoformat() if mark is not None else None}
-    spark.createDataFrame([commit], "run string, bookmark string").coalesce(1) \
-        .write.mode("append").json(bookmark_path)
+        if since != "none":
+            taken = taken.where(F.col("updated_at") > F.lit(to_timestamp(since)))
+    if resume and last["bookmark"]:
+        taken = taken.where(F.col("updated_at").isNull() | (F.col("updated_at") <= F.lit(to_timestamp(last["bookmark"]))))
+    if last is not None and not resume and last["run"] == ts.isoformat() and taken.isEmpty():
+        # The same run again, after it finished: its rows are there already.
+        return spark.read.parquet(history_path).where(F.col("modified_at") == F.lit(ts).cast("timestamp")) \
+            .select(*SETTINGS_HISTORY_SCHEMA.fieldNames())
+    n = (last["n"] or 0) + (not resume) if last is not None else 1
+    mark = last["bookmark"] if resume else None
+    if not resume:
+        micros = taken.agg(F.unix_micros(F.max("updated_at"))).first()[0]
+        if micros is not None:
+            mark = (dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)).isoformat()
+        elif since not in (None, "none"):
+            mark = since
+        _log_run(spark, bookmark_path, n, "begun", ts.isoformat(), since, mark)
+    appended = append_snapshot(taken, history_path, ts, table, resume=resume)
+    _log_run(spark, bookmark_path, n, "done", ts.isoformat(), since, mark)
     return appended
 
 
-def _append_once(rows: DataFrame, history_path: str, ts: dt.datetime, table: str | None) -> DataFrame:
-    """Append under stamp ``ts`` unless rows with that stamp are already in the history."""
-    spark = rows.sparkSession
-    if path_exists(spark, history_path):
-        existing = spark.read.parquet(history_path)
-        if existing.where(F.col("modified_at") == F.lit(ts).cast("timestamp")).limit(1).count() > 0:
-            return existing.where(F.col("modified_at") == F.lit(ts).cast("timestamp")) \
-                .select(*SETTINGS_HISTORY_SCHEMA.fieldNames())
-    return append_snapshot(rows, history_path, ts, table)
-
-
 def bookmark_value(spark: SparkSession, bookmark_path: str):
     """The committed bookmark (None before the first committed run)."""
-    return _read_bookmark(spark, bookmark_path)[1]
+    last = _last_run(spark, bookmark_path)
+    value = None if last is None else last["since"] if last["state"] == "begun" else last["bookmark"]
+    return to_timestamp(value) if value not in (None, "none") else None
 
 
 # --- histories for jobs whose input folder is read-only ------------------------

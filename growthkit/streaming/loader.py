@@ -19,7 +19,6 @@ from growthkit.functions.days import to_timestamp
 from growthkit.session import fingerprint, work_path
 from growthkit.sources import snapshots as S
 from growthkit.sources import tables as T
-from growthkit.sources.sinks import path_exists
 from growthkit.streaming.runner import STATE_VERSION, run_until_caught_up, table_stream
 
 
@@ -64,12 +63,8 @@ def append_batches(history_path: str, stamps_dir: str, table: str | None = None)
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         at = batch_stamp(spark, stamps_dir, batch_id)
-        if path_exists(spark, history_path):
-            done = spark.read.parquet(history_path) \
-                .where(F.col("modified_at") == F.lit(at).cast("timestamp")).limit(1).count() > 0
-            if done:
-                return
-        S.meta_snapshot_load(batch, history_path, at, table)
+        # A repeated batch appends only what its first attempt did not.
+        S.append_snapshot(batch, history_path, at, table, resume=True)
     return write
 
 

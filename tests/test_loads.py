@@ -101,3 +101,26 @@ def test_folder_load_job_seeds_once_and_appends(spark, data_dir):
         out = L.meta_snapshot_load_job(spark, folder, at=dt.datetime(2024, 2, 1, hour, tzinfo=UTC))
         assert out.count() == spark.read.parquet(f"{folder}/meta_information.parquet").count()
     assert spark.read.parquet(history).count() == before + 2 * out.count()
+
+
+def test_two_loads_with_one_stamp_each_return_their_own_rows(spark, source, tmp_path):
+    hist, at = str(tmp_path / "h"), dt.datetime(2024, 1, 30, 20, tzinfo=UTC)
+    assert [S.meta_snapshot_load(source, hist, at).count() for _ in range(2)] == [3, 3]
+    assert spark.read.parquet(hist).count() == 6
+
+
+def test_incremental_load_finishes_a_stopped_run_once(spark, source, tmp_path, monkeypatch):
+    hist, mark = str(tmp_path / "h"), str(tmp_path / "b")
+    log, calls = S._log_run, []
+
+    def stop_before_done(spark_, path, *values):
+        if values[1] == "done" and not calls:
+            calls.append(1)
+            raise RuntimeError("stopped")
+        log(spark_, path, *values)
+
+    monkeypatch.setattr(S, "_log_run", stop_before_done)
+    with pytest.raises(RuntimeError):
+        S.meta_incremental_load(source, hist, mark)
+    assert S.meta_incremental_load(source, hist, mark).count() == 3
+    assert spark.read.parquet(hist).count() == 3
