@@ -45,7 +45,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
-        df.show(n=1000, truncate=False)
+        print(*df.columns, sep="\t")
+        for row in df.toLocalIterator():
+            print(*row, sep="\t")
     return 0
 
 

@@ -6,53 +6,8 @@ from growthkit.plans import (counters, document, forecast, history, loads, peopl
                              stored)
 from growthkit.streaming import loader, reports as stream_reports
 
-JOBS = {
-    "platform_users": reports.platform_users_job,
-    "platform_users_bounded": reports.platform_users_bounded_job,
-    "platform_users_approx": reports.platform_users_approx_job,
-    "daily_registrations": reports.daily_registrations_job,
-    "provisioned_users": reports.provisioned_users_job,
-    "download_growth": reports.download_growth_job,
-    "download_growth_lenient": reports.download_growth_lenient_job,
-    "registration_growth_history": history.registration_growth_history_job,
-    "provisioned_growth_history": history.provisioned_growth_history_job,
-    "platform_users_history": history.platform_users_history_job,
-    "download_growth_history": history.download_growth_history_job,
-    "device_link_history": history.device_link_history_job,
-    "monthly_registration_growth": history.monthly_registration_growth_job,
-    "registration_history_approx": history.registration_history_approx_job,
-    "counters_exploded": counters.counters_exploded_job,
-    "counter_quarantine": counters.counter_quarantine_job,
-    "snapshot_gaps": counters.snapshot_gaps_job,
-    "counter_decreases": counters.counter_decreases_job,
-    "counter_key_variants": counters.counter_key_variants_job,
-    "snapshot_daily_compaction": settings.snapshot_daily_compaction_job,
-    "meta_value_changes": settings.meta_value_changes_job,
-    "meta_value_intervals": settings.meta_value_intervals_job,
-    "meta_values_as_of": settings.meta_values_as_of_job,
-    "meta_snapshot_load": loads.meta_snapshot_load_job,
-    "meta_snapshot_load_partitioned": loads.meta_snapshot_load_partitioned_job,
-    "users_snapshot_load": loads.users_snapshot_load_job,
-    "meta_incremental_load": loads.meta_incremental_load_job,
-    "daily_report": document.daily_report_job,
-    "report_headers": document.report_headers_job,
-    "nightly_run": document.nightly_run_job,
-    "report_backfill": document.report_backfill_job,
-    "daily_report_backfill": document.daily_report_backfill_job,
-    "people_across_platforms": people.people_across_platforms_job,
-    "provider_platform_users": people.provider_platform_users_job,
-    "identity_collisions": people.identity_collisions_job,
-    "contact_identity_groups": people.contact_identity_groups_job,
-    "orphan_device_links": people.orphan_device_links_job,
-    "device_code_audit": people.device_code_audit_job,
-    "users_quality_audit": quality.users_quality_audit_job,
-    "duplicate_user_rows": quality.duplicate_user_rows_job,
-    "registrations_stream": stream_reports.registrations_stream_job,
-    "download_max_stream": stream_reports.download_max_stream_job,
-    "platform_users_stream": stream_reports.platform_users_stream_job,
-    "meta_snapshot_stream_load": loader.meta_snapshot_stream_load_job,
-    "download_forecast": forecast.download_forecast_job,
-    "registration_forecast": forecast.registration_forecast_job,
-    "sql_template_run": stored.sql_template_run_job,
-    "provider_registrations_template": stored.provider_registrations_template_job,
-}
+#: A job is a public function whose name ends in ``_job``; it is called by the rest of its name.
+JOBS = {name.removesuffix("_job"): job
+        for module in (reports, history, counters, settings, loads, document, people, quality, stream_reports, loader,
+                       forecast, stored)
+        for name, job in vars(module).items() if name.endswith("_job") and job.__module__ == module.__name__}

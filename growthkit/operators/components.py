@@ -19,14 +19,13 @@ step's table is removed once the next one is written.
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthkit.session import work_path
 
-MAX_ROUNDS = 200
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -107,12 +106,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     # Orient every edge from the larger to the smaller id.
     e = numbered.select(F.greatest("s", "d").alias("src"), F.least("s", "d").alias("dst")).distinct()
     e = materialise(e, "input")
-    for i in range(MAX_ROUNDS):
+    for i in count():
         e = materialise(_large_star(e), f"large-{i:03d}")
         e = materialise(_small_star(e), f"small-{i:03d}")
         if _is_star_forest(e):
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     centre = e.select(F.col("src").alias("vid"), F.col("dst").alias("component"))
     return ids.join(centre, "vid", "left").select("id", F.coalesce("component", "vid").alias("component"))

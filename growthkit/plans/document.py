@@ -204,13 +204,13 @@ def daily_report_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFram
 def nightly_run_job(spark: SparkSession, base_dir: str, as_of=None, at=None) -> DataFrame:
     """Load ``meta_information`` into the folder's writable settings history, then report.
 
-    The day defaults to the newest load day of the history; the load time
-    defaults to now when that day is today, else to the last microsecond of
-    the day (a late load of a backdated run).
+    The day defaults to today (UTC); the load time defaults to now when the
+    day is today, else to the last microsecond of the day (a late load of a
+    backdated run).
     """
-    day = _day(spark, base_dir, as_of)
+    now = dt.datetime.now(dt.timezone.utc)
+    day = now.date() if as_of is None else to_date(as_of)
     if at is None:
-        now = dt.datetime.now(dt.timezone.utc)
         at = now if now.date() == day else to_timestamp(day + dt.timedelta(days=1)) - dt.timedelta(microseconds=1)
     path = settings_history_path(spark, base_dir, owner="nightly")
     return nightly_run(T.meta_information(spark, base_dir), path, T.users(spark, base_dir),
@@ -218,13 +218,9 @@ def nightly_run_job(spark: SparkSession, base_dir: str, as_of=None, at=None) ->
                        table=f"nightly_settings_history_{fingerprint(base_dir)}")
 
 
-def report_backfill_job(spark: SparkSession, base_dir: str, start=None, end=None, strict: bool = False
+def report_backfill_job(spark: SparkSession, base_dir: str, start=None, end=None, strict: bool = True
                         ) -> DataFrame:
-    """All four reports for every day the settings history covers, written to the work folder.
-
-    The whole history contains counter documents the strict report rejects,
-    so this job reads them leniently unless ``strict`` is set.
-    """
+    """All four reports for every day of the range (default: the whole settings history), written to the work folder."""
     lo, hi = T.default_report_span(spark, base_dir)
     path = work_path(spark, "report_backfill", fingerprint(base_dir))
     return report_backfill(T.users(spark, base_dir), T.user_devices(spark, base_dir),
@@ -232,26 +228,9 @@ def report_backfill_job(spark: SparkSession, base_dir: str, start=None, end=None
                            strict=strict)
 
 
-def clean_span(spark: SparkSession, base_dir: str) -> tuple[dt.date, dt.date]:
-    """The longest run of recent report days whose strict download report succeeds.
-
-    It starts two days after the last day holding a counter load the strict
-    report rejects (a report day reads its own day and the day before) and
-    ends at the newest load day.
-    """
-    lo, hi = T.default_report_span(spark, base_dir)
-    bad = K.counter_quarantine(T.meta_snapshots(spark, base_dir)) \
-        .agg(F.max(F.col("modified_at")).alias("t")).select(F.unix_micros("t").alias("t")).first()["t"]
-    if bad is None:
-        return lo, hi
-    bad_day = (dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=bad)).date()
-    start = max(lo, bad_day + dt.timedelta(days=2))
-    return (start, hi) if start <= hi else (hi, hi)
-
-
 def daily_report_backfill_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
-    """Documents for every report day since the last rejected counter load, written to the work folder."""
-    lo, hi = clean_span(spark, base_dir)
+    """Documents for every report day of the range (default: the whole settings history), written to the work folder."""
+    lo, hi = T.default_report_span(spark, base_dir)
     path = work_path(spark, "daily_report_backfill", fingerprint(base_dir))
     return daily_report_backfill(T.users(spark, base_dir), T.user_devices(spark, base_dir),
                                  T.meta_snapshots(spark, base_dir), to_date(start or lo), to_date(end or hi), path)

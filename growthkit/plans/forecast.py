@@ -31,20 +31,14 @@ Z95 = 1.959964
 
 def _fit(series: DataFrame, key: str, x: str, y: str) -> DataFrame:
     """Least-squares line ``y = a + b·x`` per ``key``: ``n, a, b, se, x_mean, sxx, last_x``."""
+    u, v = F.col(x).cast("double"), F.col(y).cast("double")
     s = series.groupBy(key).agg(
-        F.count("*").cast("double").alias("n"), F.sum(x).cast("double").alias("sx"),
-        F.sum(y).cast("double").alias("sy"), F.sum(F.col(x) * F.col(y)).cast("double").alias("sxy"),
-        F.sum(F.col(x) * F.col(x)).cast("double").alias("sxx_raw"),
-        F.sum(F.col(y) * F.col(y)).cast("double").alias("syy"), F.max(x).alias("last_x"))
-    n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
-    sxx = F.col("sxx_raw") - sx * sx / n
-    sxy = F.col("sxy") - sx * sy / n
-    b = F.when(sxx > 0, sxy / sxx).otherwise(F.lit(0.0))
-    a = sy / n - b * sx / n
-    sse = F.greatest(F.col("syy") - sy * sy / n - b * sxy, F.lit(0.0))
-    se = F.when(n > 2, F.sqrt(sse / (n - 2)))
-    return s.select(key, "n", a.alias("a"), b.alias("b"), se.alias("se"), (sx / n).alias("x_mean"),
-                    sxx.alias("sxx"), "last_x")
+        F.count("*").cast("double").alias("n"), F.avg(u).alias("x_mean"), F.avg(v).alias("y_mean"),
+        F.coalesce(F.regr_slope(v, u), F.lit(0.0)).alias("b"), F.regr_sxx(v, u).alias("sxx"),
+        F.regr_sxy(v, u).alias("sxy"), F.regr_syy(v, u).alias("syy"), F.max(x).alias("last_x"))
+    sse = F.greatest(F.col("syy") - F.col("b") * F.col("sxy"), F.lit(0.0))
+    return s.select(key, "n", (F.col("y_mean") - F.col("b") * F.col("x_mean")).alias("a"), "b",
+                    F.when(F.col("n") > 2, F.sqrt(sse / (F.col("n") - 2))).alias("se"), "x_mean", "sxx", "last_x")
 
 
 def _horizon(fit: DataFrame, horizon: int) -> DataFrame:

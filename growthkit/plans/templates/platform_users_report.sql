@@ -1,28 +1,28 @@
--- Distinct contact identities per device platform: registered up to the day
--- before :as_of against all, with growth, growth percentage and a Total row.
+-- People per device platform: those who had registered before :as_of, and all.
+-- A person counts from the earliest registration that is linked to the platform.
 -- Inputs: {users}, {user_devices}.  Parameter: :as_of (DATE).
-WITH per_type AS (
-    SELECT d.device_type,
-           count(DISTINCT CASE WHEN u.created_at < unix_date(:as_of) * 86400
-                 THEN concat_ws('_', coalesce(u.mobile, ''), coalesce(u.email, '')) END) AS previous_value,
-           count(DISTINCT concat_ws('_', coalesce(u.mobile, ''), coalesce(u.email, ''))) AS current_value
-    FROM {users} u
-    JOIN (SELECT DISTINCT user_id, device_type FROM {user_devices}) d ON d.user_id = u.uuid
-    WHERE u.status = 0 AND d.device_type IN (1, 2, 3, 4, 5, 7, 8, 9, 10)
-    GROUP BY d.device_type
+WITH platforms AS (
+    SELECT * FROM VALUES (1, 'Android'), (2, 'iOS'), (3, 'Website'), (4, 'Android TV'), (5, 'Fire TV Stick'),
+                         (7, 'Apple TV'), (8, 'LG'), (9, 'Samsung'), (10, 'Jio TV') AS t(code, label)
 ),
-labelled AS (
-    SELECT map(1, 'Android', 2, 'iOS', 3, 'Website', 4, 'Android TV', 5, 'Fire TV Stick', 7, 'Apple TV',
-               8, 'LG', 9, 'Samsung', 10, 'Jio TV')[device_type] AS label,
-           previous_value, current_value
-    FROM per_type
+accounts AS (
+    SELECT uuid AS account, created_at, ifnull(mobile, '') || '_' || ifnull(email, '') AS person
+    FROM {users} WHERE status = 0
 ),
-with_total AS (
-    SELECT label, previous_value, current_value FROM labelled
-    UNION ALL
-    SELECT 'Total', sum(previous_value), sum(current_value) FROM labelled
+people AS (
+    SELECT label, person, min(created_at) AS since
+    FROM (SELECT DISTINCT user_id AS account, device_type AS code FROM {user_devices})
+         JOIN platforms USING (code) JOIN accounts USING (account)
+    GROUP BY label, person
+),
+counts AS (
+    SELECT label, count_if(since < unix_date(:as_of) * 86400) AS previous_value, count(*) AS current_value
+    FROM people GROUP BY label
+),
+report AS (
+    TABLE counts UNION ALL SELECT 'Total', sum(previous_value), sum(current_value) FROM counts
 )
-SELECT label, previous_value, current_value, current_value - previous_value AS growth,
-       CAST(round(try_divide(CAST(current_value - previous_value AS DECIMAL(20, 0)) * 100,
-                             nullif(CAST(previous_value AS DECIMAL(20, 0)), 0)), 2) AS DECIMAL(27, 2)) AS growth_pct
-FROM with_total
+SELECT *, current_value - previous_value AS growth,
+       CAST(round(try_divide((current_value - previous_value) * 100BD, CAST(previous_value AS DECIMAL(20, 0))), 2)
+            AS DECIMAL(27, 2)) AS growth_pct
+FROM report

@@ -1,22 +1,20 @@
--- New accounts per provider on the day before :as_of and on :as_of, with
--- growth, growth percentage and a Total row.
+-- New accounts per provider on the day before :as_of and on :as_of.
+-- Accounts are reduced to one row per day first, so each is counted once a day.
 -- Inputs: {users}.  Parameters: :as_of (DATE), :providers (ARRAY<STRING>).
-WITH per_provider AS (
-    SELECT reg_platform AS label,
-           count(DISTINCT CASE WHEN created_at >= (unix_date(:as_of) - 1) * 86400
-                                AND created_at < unix_date(:as_of) * 86400 THEN uuid END) AS previous_value,
-           count(DISTINCT CASE WHEN created_at >= unix_date(:as_of) * 86400
-                                AND created_at < (unix_date(:as_of) + 1) * 86400 THEN uuid END) AS current_value
-    FROM {users}
-    WHERE array_contains(:providers, reg_platform)
-    GROUP BY reg_platform
+WITH days AS (
+    SELECT DISTINCT reg_platform AS label, uuid,
+           CASE floor(created_at / 86400) - unix_date(:as_of) WHEN -1 THEN 'before' WHEN 0 THEN 'on' END AS day
+    FROM {users} WHERE array_contains(:providers, reg_platform)
 ),
-with_total AS (
-    SELECT * FROM per_provider
-    UNION ALL
-    SELECT 'Total', sum(previous_value), sum(current_value) FROM per_provider
+counts AS (
+    SELECT label, count_if(day = 'before' AND uuid IS NOT NULL) AS previous_value,
+           count_if(day = 'on' AND uuid IS NOT NULL) AS current_value
+    FROM days GROUP BY label
+),
+report AS (
+    TABLE counts UNION ALL SELECT 'Total', sum(previous_value), sum(current_value) FROM counts
 )
-SELECT label, previous_value, current_value, current_value - previous_value AS growth,
-       CAST(round(try_divide(CAST(current_value - previous_value AS DECIMAL(20, 0)) * 100,
-                             nullif(CAST(previous_value AS DECIMAL(20, 0)), 0)), 2) AS DECIMAL(27, 2)) AS growth_pct
-FROM with_total
+SELECT *, current_value - previous_value AS growth,
+       CAST(round(try_divide((current_value - previous_value) * 100BD, CAST(previous_value AS DECIMAL(20, 0))), 2)
+            AS DECIMAL(27, 2)) AS growth_pct
+FROM report

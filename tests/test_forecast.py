@@ -57,3 +57,10 @@ def test_registration_forecast_shape_and_held_out(sf):
     flat = {r["label"]: r["avg(v)"] for r in past}
     flat_err = np.mean([abs(flat[r["label"]] - actual[(r["label"], r["day"])]) for r in fc])
     assert model_err <= flat_err * 1.25
+
+
+def test_counts_of_ten_billion(spark):
+    rows = [("APP_DOWNLOADS", f'{{"A":"{10_000_000_000 + 1_000_000 * i}"}}', dt.datetime(2024, 1, 1 + i, 6))
+            for i in range(6)]
+    snaps = spark.createDataFrame(rows, "meta_name string, meta_value string, modified_at timestamp")
+    assert FC.download_forecast(snaps, dt.date(2024, 1, 6), horizon=1).first()["forecast"] == 10_006_000_000
