@@ -53,9 +53,15 @@ def _bands(percent: int) -> np.ndarray:
     return np.array(edges)
 
 
-def block_keys(shingles: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarray:
-    """Join keys of one set: its own size band, and the band below whose sets it may be linked to."""
-    own, keys = int(np.searchsorted(edges, len(shingles), side="right")) - 1, []
+def block_keys(shingles: np.ndarray, percent: int, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join keys of one set: its own size band, and the band below whose sets it may be linked to.
+
+    The last three bits of a key name its deal.  The second result says, for each
+    deal, how many of the set's most frequent keys can be left out: linked sets
+    differ in ``apart`` blocks at most, so they share one of the ``apart + 1``
+    rarest keys of either.
+    """
+    own, keys, spare = int(np.searchsorted(edges, len(shingles), side="right")) - 1, [], np.zeros(8, np.int32)
     for band in (own, own - 1):
         top = int(edges[band + 1]) - 1 if band >= 0 else 0
         apart = (100 - percent) * (top + top * 100 // percent) // (100 + percent)
@@ -72,8 +78,11 @@ def block_keys(shingles: np.ndarray, percent: int, edges: np.ndarray) -> np.ndar
             h, block = h[order], block[order]
             first = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
             place = block[first] + np.uint64((band * 8 + deal) * BLOCKS)
-            keys.append(mix(np.bitwise_xor.reduceat(mix(h), first) + mix(place)))
-    return np.concatenate(keys) if keys else shingles[:0]
+            name = (band & 1) * 4 + deal
+            keys.append(mix(np.bitwise_xor.reduceat(mix(h), first) + mix(place)) & ~np.uint64(7) | np.uint64(name))
+            if blocks <= BLOCKS:
+                spare[name] = max(0, len(first) - apart - 1)
+    return np.concatenate(keys) if keys else shingles[:0], spare
 
 
 def _sketches(percent: int, words: int):
@@ -81,11 +90,13 @@ def _sketches(percent: int, words: int):
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(rows, "text"):
-            sizes, ids, keys, lanes = [], [], [], []
+            sizes, ids, keys, spare, lanes = [], [], [], [], []
             for s in shingle_sets(batch.column("text"), words):
                 sizes.append(len(s))
                 ids.append(_set_id(s))
-                keys.append(block_keys(s, percent, edges).view(np.int64))
+                found, most = block_keys(s, percent, edges)
+                keys.append(found.view(np.int64))
+                spare.append(most)
                 bits = np.bincount((s >> np.uint64(9)).astype(np.int64) & 1023, minlength=1024) & 1
                 lanes.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
             lanes = np.stack(lanes)
@@ -93,8 +104,8 @@ def _sketches(percent: int, words: int):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys))),
-                 *(pa.array(lanes[:, i]) for i in range(16))],
-                names=["id", "n", "set_id", "keys", *LANES])
+                 pa.array(spare, pa.list_(pa.int32())), *(pa.array(lanes[:, i]) for i in range(16))],
+                names=["id", "n", "set_id", "keys", "spare", *LANES])
     return run
 
 
@@ -183,10 +194,10 @@ def near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text", pe
     """
     scratch = Scratch(documents.sparkSession, "near-copies")
     docs = documents.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
-    columns = "id bigint, n bigint, set_id bigint, keys array<bigint>, " + ", ".join(f"{s} bigint" for s in LANES)
+    columns = "id bigint, n bigint, set_id bigint, keys array<bigint>, spare array<int>, " + ", ".join(f"{s} bigint" for s in LANES)
     every = scratch.keep(docs.mapInArrow(_sketches(percent, words), columns), "documents")
     sets = scratch.keep(every.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "keys", *LANES))), "sets")
+        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "keys", "spare", *LANES))), "sets")
     facts = sets.select("set_id", "n", *LANES)
 
     # Each member of a key's group against the group's first set and its neighbour.
@@ -205,11 +216,18 @@ def near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text", pe
     links = _verified(scratch, docs, sets, tried, percent, words, "first")
     parts = _components(scratch, links, "first-components")
 
-    # Keys whose group spans several components: compare across them, by sketch.
-    placed = (sets.select("set_id", "keys").join(parts, "set_id", "left")
-                  .select("set_id", F.coalesce("component", "set_id").alias("c"), F.explode("keys").alias("key")))
-    spread = placed.groupBy("key").agg(F.min("c").alias("c1"), F.max("c").alias("c2")).where("c1 <> c2").select("key")
-    open_keys = scratch.keep(placed.join(spread, "key").join(facts, "set_id"), "open")
+    # Keys whose group spans several components: compare across them, by sketch.  Each set leaves out
+    # its most frequent keys as far as it can, so a passage that many texts share brings few together.
+    deal = F.col("key").bitwiseAND(F.lit(7)).cast("int")
+    placed = (sets.select("set_id", "keys", "spare").join(parts, "set_id", "left")
+                  .select("set_id", F.coalesce("component", "set_id").alias("c"), "spare", F.explode("keys").alias("key"))
+                  .select("set_id", "c", "key", F.col("spare")[deal].alias("spare")))
+    spread = (placed.groupBy("key").agg(F.min("c").alias("c1"), F.max("c").alias("c2"), F.count("*").alias("held"))
+                    .where("c1 <> c2").select("key", "held"))
+    frequent = Window.partitionBy("set_id", deal).orderBy(F.desc("held"), F.desc("key"))
+    open_keys = (placed.join(spread, "key").withColumn("place", F.row_number().over(frequent)).where("place > spare")
+                       .select("set_id", "c", "key").join(facts, "set_id"))
+    open_keys = scratch.keep(open_keys, "open")
     rest = (open_keys.alias("x").join(open_keys.alias("y"), "key")
                      .where((F.col("x.c") < F.col("y.c")) & _near("x", "y", percent))
                      .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
