@@ -6,45 +6,50 @@ MapReduce and Beyond" (SoCC 2014), which converge in O(log² n) rounds
 whatever the graph's diameter; plain minimum-label propagation needs as many
 rounds as the longest chain.  Every round is a grouped minimum and a join
 over the edge list, so no vertex's neighbourhood is ever gathered in one
-place; a hub vertex with a huge degree is a skewed join key that adaptive
-execution splits.
-
-Each round's edges are written as a Parquet table under the shared folder
-(``spark.checkpoint.dir``) and read back: that cuts the lineage, so a lost
-executor recomputes from the last round instead of from the input, and the
-round is computed once (a plain ``checkpoint()`` computes it twice).  A
-step's table is removed once the next one is written.
+place.
+
+Edges and minima are written as tables under the shared folder
+(``spark.checkpoint.dir``) before they are joined.  That cuts the lineage, so a
+lost executor recomputes from the last step, and it lets adaptive execution
+split the join where a hub vertex holds a large share of the edges, which it
+does only when both sides come straight from a shuffle.
 """
 
 from __future__ import annotations
 
-import uuid
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthkit.session import work_path
+from growthkit.sources.sinks import Stages
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_minima(edges: DataFrame) -> DataFrame:
+    """The minimum of every vertex's closed neighbourhood."""
+    return _both_ways(edges).groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+
+
+def _large_star(edges: DataFrame, minima: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of u to the minimum of u's closed neighbourhood."""
-    d = _both_ways(edges)
-    mins = d.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    return (d.join(mins, "src").where(F.col("dst") > F.col("src"))
-             .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
+    return (_both_ways(edges).where(F.col("dst") > F.col("src")).join(minima, "src")
+            .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
+
 
+def _small_minima(edges: DataFrame) -> DataFrame:
+    """The smallest of every vertex's smaller neighbours."""
+    return _both_ways(edges).where(F.col("dst") <= F.col("src")).groupBy("src").agg(F.min("dst").alias("m"))
 
-def _small_star(edges: DataFrame) -> DataFrame:
+
+def _small_star(edges: DataFrame, minima: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the minimum of them."""
-    d = _both_ways(edges).where(F.col("dst") <= F.col("src"))
-    mins = d.groupBy("src").agg(F.min("dst").alias("m"))
-    moved = d.join(mins, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    own = mins.select("src", F.col("m").alias("dst"))
+    moved = (_both_ways(edges).where(F.col("dst") <= F.col("src")).join(minima, "src")
+             .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
+    own = minima.select("src", F.col("m").alias("dst"))
     return moved.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
@@ -61,13 +66,6 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return edges.groupBy("src").count().where(F.col("count") > 1).limit(1).count() == 0
 
 
-def _remove(spark, path: str) -> None:
-    """Delete a round table this run wrote."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component`` for every vertex; vertices of one component share ``component``.
 
@@ -81,35 +79,23 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     aggregation; the id table is written once, so ids stay fixed if a task
     is recomputed.
     """
-    spark = edges.sparkSession
-    run_dir = work_path(spark, "components", uuid.uuid4().hex)
-    previous = None
-
-    def materialise(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
-        # Each step reads its input several times (both directions, a
-        # grouped minimum and a join), so every step starts from a table.
-        nonlocal previous
-        path = f"{run_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        if previous is not None:
-            _remove(spark, previous)
-        previous = None if keep else path
-        return spark.read.parquet(path)
-
     raw = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     names = vertices.select("id").unionByName(raw.select(F.col("src").alias("id"))) \
         .unionByName(raw.select(F.col("dst").alias("id"))).distinct()
-    ids = materialise(names.withColumn("vid", F.monotonically_increasing_id()), "ids", keep=True)
-    src_ids = ids.select(F.col("id").alias("src"), F.col("vid").alias("s"))
-    dst_ids = ids.select(F.col("id").alias("dst"), F.col("vid").alias("d"))
-    numbered = raw.join(src_ids, "src").join(dst_ids, "dst")
-    # Orient every edge from the larger to the smaller id.
-    e = numbered.select(F.greatest("s", "d").alias("src"), F.least("s", "d").alias("dst")).distinct()
-    e = materialise(e, "input")
-    for i in count():
-        e = materialise(_large_star(e), f"large-{i:03d}")
-        e = materialise(_small_star(e), f"small-{i:03d}")
-        if _is_star_forest(e):
-            break
-    centre = e.select(F.col("src").alias("vid"), F.col("dst").alias("component"))
-    return ids.join(centre, "vid", "left").select("id", F.coalesce("component", "vid").alias("component"))
+    with Stages(edges.sparkSession, "components") as stages:
+        ids = stages.keep(names.withColumn("vid", F.monotonically_increasing_id()), "ids")
+        src_ids = ids.select(F.col("id").alias("src"), F.col("vid").alias("s"))
+        dst_ids = ids.select(F.col("id").alias("dst"), F.col("vid").alias("d"))
+        numbered = raw.join(src_ids, "src").join(dst_ids, "dst")
+        # Orient every edge from the larger to the smaller id.
+        e = numbered.select(F.greatest("s", "d").alias("src"), F.least("s", "d").alias("dst")).distinct()
+        e = stages.keep(e, "edges-0")
+        for i in count(1):
+            large = stages.keep(_large_star(e, stages.keep(_large_minima(e), f"large-minima-{i}")), f"large-{i}")
+            e = stages.keep(_small_star(large, stages.keep(_small_minima(large), f"small-minima-{i}")), f"edges-{i}")
+            for name in (f"edges-{i - 1}", f"large-minima-{i}", f"large-{i}", f"small-minima-{i}"):
+                stages.drop(f"steps/{name}")
+            if _is_star_forest(e):
+                break
+        centre = e.select(F.col("src").alias("vid"), F.col("dst").alias("component"))
+        return stages.result(ids.join(centre, "vid", "left").select("id", F.coalesce("component", "vid").alias("component")))

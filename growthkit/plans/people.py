@@ -25,6 +25,7 @@ from growthkit.functions.identity import COUNTED_DEVICE_TYPES, contact_key, iden
 from growthkit.operators.components import connected_components
 from growthkit.plans.reports import platform_links
 from growthkit.sources import tables as T
+from growthkit.sources.sinks import Stages
 
 
 def people_across_platforms(users: DataFrame, devices: DataFrame) -> DataFrame:
@@ -78,12 +79,17 @@ def contact_identity_groups(users: DataFrame) -> DataFrame:
     edges = contacts.join(anchors, "uuid").where(F.col("c") != F.col("anchor")) \
         .select(F.col("c").alias("src"), F.col("anchor").alias("dst"))
     comp = connected_components(anchors.select(F.col("anchor").alias("id")), edges)
-    members = anchors.join(comp, anchors["anchor"] == comp["id"]).select("uuid", "component")
-    groups = members.groupBy("component").agg(F.min("uuid").alias("group_id"), F.count("*").alias("group_size"))
-    linked = members.join(groups, "component").select("uuid", "group_id", "group_size")
-    alone = accounts.select("uuid").distinct().join(anchors, "uuid", "left_anti") \
-        .select("uuid", F.col("uuid").alias("group_id"), F.lit(1).cast("bigint").alias("group_size"))
-    return linked.unionByName(alone)
+    with Stages(users.sparkSession, "contact-groups") as stages:
+        # Both sides of each join are tables, so a contact or group of very many accounts is split.
+        anchors = stages.keep(anchors, "anchors")
+        members = stages.keep(anchors.join(comp.withColumnRenamed("id", "anchor"), "anchor").select("uuid", "component"),
+                              "members")
+        groups = stages.keep(members.groupBy("component").agg(F.min("uuid").alias("group_id"),
+                                                              F.count("*").alias("group_size")), "groups")
+        linked = members.join(groups, "component").select("uuid", "group_id", "group_size")
+        alone = accounts.select("uuid").distinct().join(anchors, "uuid", "left_anti") \
+            .select("uuid", F.col("uuid").alias("group_id"), F.lit(1).cast("bigint").alias("group_size"))
+        return stages.result(linked.unionByName(alone))
 
 
 def _link_counts(devices: DataFrame) -> DataFrame:

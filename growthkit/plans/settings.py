@@ -17,7 +17,7 @@ from growthkit.functions.days import to_timestamp, ts_utc_day
 from growthkit.operators.sequence import neighbour_in_order, running_max_in_order
 from growthkit.session import fingerprint, work_path
 from growthkit.sources import tables as T
-from growthkit.sources.sinks import stage_table, write_table
+from growthkit.sources.sinks import Stages, write_table
 
 
 def _loads(snapshots: DataFrame) -> DataFrame:
@@ -63,15 +63,17 @@ def meta_value_intervals(snapshots: DataFrame) -> DataFrame:
     """
     # Both intermediate results are read several times below; they are
     # written once as tables instead of being recomputed per read.
-    x = stage_table(_with_previous_value(snapshots), "flagged_loads")
-    x = running_max_in_order(x, ["meta_name"], "modified_at", "day",
-                             F.when(F.col("starts_run"), F.col("modified_at")), "valid_from")
-    runs = (x.groupBy("meta_name", "valid_from")
-             .agg(F.count("*").alias("loads"), F.max("meta_value").alias("meta_value"))
-             .withColumn("day", ts_utc_day("valid_from")))
-    runs = neighbour_in_order(stage_table(runs, "value_runs"), ["meta_name"], "valid_from", "day",
-                              ["valid_from"], "next_", "next")
-    return runs.select("meta_name", "meta_value", "valid_from", F.col("next_valid_from").alias("valid_to"), "loads")
+    with Stages(snapshots.sparkSession, "intervals") as stages:
+        x = stages.keep(_with_previous_value(snapshots), "flagged_loads")
+        x = running_max_in_order(x, ["meta_name"], "modified_at", "day",
+                                 F.when(F.col("starts_run"), F.col("modified_at")), "valid_from")
+        runs = (x.groupBy("meta_name", "valid_from")
+                 .agg(F.count("*").alias("loads"), F.max("meta_value").alias("meta_value"))
+                 .withColumn("day", ts_utc_day("valid_from")))
+        runs = neighbour_in_order(stages.keep(runs, "value_runs"), ["meta_name"], "valid_from", "day",
+                                  ["valid_from"], "next_", "next")
+        return stages.result(runs.select("meta_name", "meta_value", "valid_from", F.col("next_valid_from").alias("valid_to"),
+                                         "loads"))
 
 
 def meta_values_as_of(snapshots: DataFrame, at) -> DataFrame:

@@ -89,6 +89,35 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Stages:
+    """Intermediate tables of one computation, deleted when its ``with`` block ends.
+
+    ``keep`` writes a step and reads it back, so that later steps scan a table:
+    they never recompute it, and a join with it can be split when a key is very
+    frequent.  ``result`` writes what outlives the block.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path = spark, work_path(spark, "stages", name, uuid.uuid4().hex)
+
+    def __enter__(self) -> Stages:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.drop("steps")
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        return write_table(df, f"{self.path}/steps/{name}", mode="errorifexists")
+
+    def result(self, df: DataFrame) -> DataFrame:
+        return write_table(df, f"{self.path}/result", mode="errorifexists")
+
+    def drop(self, name: str) -> None:
+        """Delete a table of this computation that nothing reads any more."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str | None = None) -> DataFrame:
     """Store ``df`` as a catalog table bucketed and sorted by ``key`` and return it.
 

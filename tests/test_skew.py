@@ -3,6 +3,7 @@
 import collections
 import random
 
+from growthkit.operators import components as C
 from growthkit.plans import people as P
 from growthkit.plans import reports as R
 from tests import golden as G
@@ -64,3 +65,24 @@ def test_contact_groups_with_a_hub_phone(spark):
     hub = {u[0] for u in users if u[4] == "9000000000"}
     assert len({out[x] for x in hub}) == 1
     assert out["u0000"][1] >= len(hub)
+
+
+def test_a_hub_is_split_over_tasks(spark, tmp_path):
+    # One contact holds most edges of the graph.
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        edges = spark.range(1, 60001, numPartitions=8).selectExpr("id AS src", "if(id % 10 < 7, 0, id - 1) AS dst")
+        edges.write.parquet(str(tmp_path / "edges"))
+        edges = spark.read.parquet(str(tmp_path / "edges"))
+        C._large_minima(edges).write.parquet(str(tmp_path / "minima"))
+        out = C._large_star(edges, spark.read.parquet(str(tmp_path / "minima")))
+        assert len(out.collect()) > 0
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
