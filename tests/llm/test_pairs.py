@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from growthkit.llm.decontamination import contaminated
@@ -24,8 +25,22 @@ def _texts():
     return rows + [(200, None), (201, ""), (202, " \n\t"), (203, "one TWO"), (204, "One two"), (205, "x " * 50_000)]
 
 
-def test_near_copies_match_a_comparison_of_all_pairs(spark):
-    rows = _texts()
+def _shared_passage():
+    """Invented short texts around one passage, some of them copies with a changed word."""
+    r = random.Random(6)
+    passage = r.choices(VOCABULARY, k=34)
+    rows = []
+    for i in range(240):
+        own = r.choices(VOCABULARY, k=r.randrange(8, 24))
+        rows.append((3 * i, " ".join(own[:4] + passage + own[4:])))
+        if i % 4 == 0:
+            own[-1] = "changed"
+            rows.append((3 * i + 1, " ".join(own[:4] + passage + own[4:])))
+    return rows
+
+
+@pytest.mark.parametrize("rows", [_texts(), _shared_passage()], ids=["edited", "shared-passage"])
+def test_near_copies_match_a_comparison_of_all_pairs(spark, rows):
     sets = {}
     for i, text in rows:
         w = (text or "").lower().split()
