@@ -76,11 +76,6 @@ def render_documents(report_rows: DataFrame) -> DataFrame:
                       F.array_join(F.transform("parts", lambda p: p["html"]), "").alias("html"))
 
 
-def _tag(report: DataFrame, as_of: dt.date, name: str) -> DataFrame:
-    return report.select(F.lit(as_of).cast("date").alias("as_of"), F.lit(name).alias("report"),
-                         "label", "previous_value", "current_value", "growth", "growth_pct")
-
-
 def daily_report(users: DataFrame, devices: DataFrame, snapshots: DataFrame, as_of: dt.date,
                  providers: Sequence[str] = R.DEFAULT_PROVIDERS) -> DataFrame:
     """One row: the report day, the mail subject and the HTML document of the four reports.
@@ -88,15 +83,11 @@ def daily_report(users: DataFrame, devices: DataFrame, snapshots: DataFrame, as_
     Fails when the strict download report fails.
     """
     d = to_date(as_of)
-    daily, cumulative = R.provider_reports(users, d, providers)
-    parts = [_tag(R.platform_users(users, devices, d), d, "platform_users"),
-             _tag(daily, d, "daily_registrations"),
-             _tag(R.download_growth(snapshots, d), d, "download_growth"),
-             _tag(cumulative, d, "provisioned_users")]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return render_documents(rows)
+    rows = R.provider_measures(users, d, providers)
+    for name, measures in (("platform_users", R.platform_measures(users, devices, d)),
+                           ("download_growth", R.download_measures(snapshots, d))):
+        rows = rows.unionByName(measures.withColumn("report", F.lit(name)))
+    return render_documents(_with_totals(rows.withColumn("as_of", F.lit(d).cast("date")), d, d))
 
 
 # --- per-day report rows ---------------------------------------------------------
@@ -126,16 +117,27 @@ def report_rows(users: DataFrame, devices: DataFrame, snapshots: DataFrame, star
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    # Every report has a Total on every day, all NULL when it has no rows.
-    spark = users.sparkSession
-    grid = (spark.range(1)
-            .select(F.explode(F.sequence(F.lit(s).cast("date"), F.lit(e).cast("date"))).alias("as_of"))
-            .select("as_of", F.explode(F.array(*[F.lit(n) for n, _, _ in SECTIONS])).alias("report")))
-    sums = rows.groupBy("as_of", "report").agg(F.sum("previous_value").alias("previous_value"),
-                                                F.sum("current_value").alias("current_value"))
-    totals = grid.join(sums, ["as_of", "report"], "left") \
-        .select("as_of", "report", F.lit(TOTAL_LABEL).alias("label"), "previous_value", "current_value")
-    return _with_growth(rows.unionByName(totals))
+    return _with_totals(rows, s, e)
+
+
+def _with_totals(rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Add growth, and the Total of every report and day of ``start..end`` (all NULL without rows).
+
+    Each row is added to its Total in the same pass, so the reports are computed once.
+    """
+    def entry(total: bool, label, previous, current) -> Column:
+        return F.struct(F.lit(total).alias("total"), label.cast("string").alias("label"),
+                        previous.cast("bigint").alias("previous_value"), current.cast("bigint").alias("current_value"))
+
+    own, none, name = (F.col("previous_value"), F.col("current_value")), (F.lit(None), F.lit(None)), F.lit(TOTAL_LABEL)
+    both = rows.select("as_of", "report", F.inline(F.array(entry(False, F.col("label"), *own), entry(True, name, *own))))
+    grid = (rows.sparkSession.range(1)
+            .select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("as_of"))
+            .select("as_of", F.explode(F.array(*[F.lit(n) for n, _, _ in SECTIONS])).alias("report"))
+            .select("as_of", "report", F.inline(F.array(entry(True, name, *none)))))
+    sums = both.unionByName(grid).groupBy("as_of", "report", "total", "label").agg(
+        F.sum("previous_value").alias("previous_value"), F.sum("current_value").alias("current_value"))
+    return _with_growth(sums)
 
 
 def _with_growth(rows: DataFrame) -> DataFrame:
@@ -201,8 +203,10 @@ def daily_report_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFram
                         T.meta_snapshots(spark, base_dir), _day(spark, base_dir, as_of))
 
 
-def nightly_run_job(spark: SparkSession, base_dir: str, as_of=None, at=None) -> DataFrame:
-    """Load ``meta_information`` into the folder's writable settings history, then report.
+def nightly_run_job(spark: SparkSession, base_dir: str, as_of=None, at=None, history: str | None = None) -> DataFrame:
+    """Load ``meta_information`` into a settings history, then report.
+
+    ``history`` names the history's folder; without it, a copy in the work folder is used.
 
     The day defaults to today (UTC); the load time defaults to now when the
     day is today, else to the last microsecond of the day (a late load of a
@@ -212,10 +216,10 @@ def nightly_run_job(spark: SparkSession, base_dir: str, as_of=None, at=None) ->
     day = now.date() if as_of is None else to_date(as_of)
     if at is None:
         at = now if now.date() == day else to_timestamp(day + dt.timedelta(days=1)) - dt.timedelta(microseconds=1)
-    path = settings_history_path(spark, base_dir, owner="nightly")
+    path = history or settings_history_path(spark, base_dir, owner="nightly")
     return nightly_run(T.meta_information(spark, base_dir), path, T.users(spark, base_dir),
                        T.user_devices(spark, base_dir), day, at,
-                       table=f"nightly_settings_history_{fingerprint(base_dir)}")
+                       table=None if history else f"nightly_settings_history_{fingerprint(base_dir)}")
 
 
 def report_backfill_job(spark: SparkSession, base_dir: str, start=None, end=None, strict: bool = True

@@ -1,8 +1,8 @@
 """Short-range forecasts of the report measures.
 
-Both forecasts fit an ordinary least-squares line per series over its most
-recent days, from grouped sums (n, Σx, Σy, Σxy, Σx², Σy²): the fit is one
-aggregation whatever the data size, with no per-series Python.
+Both forecasts fit a least-squares line per series to its whole history, in
+which a day's weight halves with every ``half_life`` days of age.  The series
+hold one row per day, so the fit is small whatever the size of the tables.
 
 * :func:`download_forecast` — each platform's cumulative download count
   (highest value per day) for the coming days, never below the last
@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthkit.functions import counters as C
@@ -29,16 +29,26 @@ from growthkit.sources import tables as T
 Z95 = 1.959964
 
 
-def _fit(series: DataFrame, key: str, x: str, y: str) -> DataFrame:
-    """Least-squares line ``y = a + b·x`` per ``key``: ``n, a, b, se, x_mean, sxx, last_x``."""
-    u, v = F.col(x).cast("double"), F.col(y).cast("double")
-    s = series.groupBy(key).agg(
-        F.count("*").cast("double").alias("n"), F.avg(u).alias("x_mean"), F.avg(v).alias("y_mean"),
-        F.coalesce(F.regr_slope(v, u), F.lit(0.0)).alias("b"), F.regr_sxx(v, u).alias("sxx"),
-        F.regr_sxy(v, u).alias("sxy"), F.regr_syy(v, u).alias("syy"), F.max(x).alias("last_x"))
-    sse = F.greatest(F.col("syy") - F.col("b") * F.col("sxy"), F.lit(0.0))
-    return s.select(key, "n", (F.col("y_mean") - F.col("b") * F.col("x_mean")).alias("a"), "b",
-                    F.when(F.col("n") > 2, F.sqrt(sse / (F.col("n") - 2))).alias("se"), "x_mean", "sxx", "last_x")
+def _fit(series: DataFrame, key: str, x: str, y: str, half_life: float) -> DataFrame:
+    """Weighted line ``y = a + b·x`` per ``key``: ``days, n, a, b, se, x_mean, sxx``; ``x`` is 0 on the last day.
+
+    ``n`` is the number of equally weighted days that would tell as much.
+    """
+    w, per_key = F.pow(F.lit(2.0), F.col(x) / half_life), Window.partitionBy(key)
+    s = series.select(key, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"), w.alias("w"))
+    for c in ("x", "y"):
+        s = s.withColumn(f"{c}_mean", F.try_divide(F.sum(F.col("w") * F.col(c)).over(per_key), F.sum("w").over(per_key)))
+    dx, dy = F.col("x") - F.col("x_mean"), F.col("y") - F.col("y_mean")
+    s = s.groupBy(key).agg(
+        F.count("*").alias("days"), F.try_divide(F.sum("w") * F.sum("w"), F.sum(F.col("w") * F.col("w"))).alias("n"),
+        F.sum("w").alias("weight"), F.first("x_mean").alias("x_mean"), F.first("y_mean").alias("y_mean"),
+        *(F.sum(F.col("w") * p).alias(n) for n, p in (("sxx", dx * dx), ("sxy", dx * dy), ("syy", dy * dy))))
+    b = F.coalesce(F.try_divide("sxy", "sxx"), F.lit(0.0))
+    scale = F.try_divide("n", "weight")
+    s = s.withColumns({"b": b, "sxx": F.col("sxx") * scale,
+                       "sse": F.greatest(F.col("syy") - b * F.col("sxy"), F.lit(0.0)) * scale})
+    return s.select(key, "days", "n", (F.col("y_mean") - F.col("b") * F.col("x_mean")).alias("a"), "b",
+                    F.when(F.col("n") > 2, F.sqrt(F.col("sse") / (F.col("n") - 2))).alias("se"), "x_mean", "sxx")
 
 
 def _horizon(fit: DataFrame, horizon: int) -> DataFrame:
@@ -53,22 +63,20 @@ def _interval(x0: Column) -> Column:
     return F.lit(Z95) * F.col("se") * spread
 
 
-def download_forecast(snapshots: DataFrame, as_of: dt.date, horizon: int = 7, fit_days: int = 28,
+def download_forecast(snapshots: DataFrame, as_of: dt.date, horizon: int = 7, half_life: float = 5,
                       exclude: Sequence[str] = C.EXCLUDED_PLATFORMS) -> DataFrame:
     """Forecast each platform's download count for the ``horizon`` days after ``as_of``.
 
-    Fits the daily highest counts of the ``fit_days`` days up to ``as_of``
-    (days without a value are skipped).  Returns ``label, day, forecast,
+    Fits the daily highest counts up to ``as_of`` (days without a value are skipped).  Returns ``label, day, forecast,
     lower, upper, last_value, fit_days_used``.
     """
     end = to_date(as_of)
-    start = end - dt.timedelta(days=fit_days - 1)
-    entries = download_entries(snapshots, start, end, strict=False).where(~F.col("label").isin(list(exclude)))
+    entries = download_entries(snapshots, dt.date(1970, 1, 1), end, strict=False).where(~F.col("label").isin(list(exclude)))
     daily = (entries.where(F.col("downloads").isNotNull())
                     .groupBy("label", ts_utc_day("modified_at").alias("day")).agg(F.max("downloads").alias("v"))
                     .withColumn("x", F.datediff("day", F.lit(end)).cast("double")))
     last = daily.groupBy("label").agg(F.max_by("v", "x").alias("last_value"))
-    fit = _fit(daily, "label", "x", "v").join(last, "label")
+    fit = _fit(daily, "label", "x", "v", half_life).join(last, "label")
     out = _horizon(fit, horizon)
     pred = F.col("a") + F.col("b") * F.col("x0")
     band = _interval(F.col("x0"))
@@ -78,7 +86,7 @@ def download_forecast(snapshots: DataFrame, as_of: dt.date, horizon: int = 7, fi
         F.round(F.greatest(pred, floor)).cast("bigint").alias("forecast"),
         F.round(F.greatest(pred - band, floor)).cast("bigint").alias("lower"),
         F.round(F.greatest(pred + band, floor)).cast("bigint").alias("upper"),
-        "last_value", F.col("n").cast("bigint").alias("fit_days_used"))
+        "last_value", F.col("days").alias("fit_days_used"))
 
 
 def daily_registration_counts(users: DataFrame, start: dt.date, end: dt.date,
@@ -93,21 +101,33 @@ def daily_registration_counts(users: DataFrame, start: dt.date, end: dt.date,
     return day_grid(rows, start, end).join(counts, ["label", "day"], "left").fillna(0, subset=["v"])
 
 
-def registration_forecast(users: DataFrame, as_of: dt.date, horizon: int = 14, fit_days: int = 56,
+def registration_series(users: DataFrame, end: dt.date, providers: Sequence[str] = DEFAULT_PROVIDERS) -> DataFrame:
+    """Distinct new accounts per provider for every day from its first registration to ``end``."""
+    rows = provider_rows(users, providers).where((F.col("created_at") < F.lit(day_start_epoch(end + dt.timedelta(days=1))))
+                                                 & F.col("uuid").isNotNull())
+    counts = (rows.select(F.col("reg_platform").alias("label"), epoch_utc_day("created_at").alias("day"), "uuid")
+                  .where(F.col("day").isNotNull()).distinct().groupBy("label", "day").agg(F.count("*").alias("v")))
+    per_label = counts.groupBy("label").agg(F.min("day").alias("first"),
+                                            F.map_from_entries(F.collect_list(F.struct("day", "v"))).alias("found"))
+    days = per_label.select("label", "found", F.explode(F.sequence("first", F.lit(end).cast("date"))).alias("day"))
+    return days.select("label", "day", F.coalesce(F.try_element_at("found", F.col("day")), F.lit(0)).alias("v"))
+
+
+def registration_forecast(users: DataFrame, as_of: dt.date, horizon: int = 14, half_life: float = 28,
                           providers: Sequence[str] = DEFAULT_PROVIDERS) -> DataFrame:
     """Forecast new accounts per provider for the ``horizon`` days after ``as_of``.
 
-    A line is fitted to the daily counts of the ``fit_days`` days up to
-    ``as_of``; each weekday's mean residual is added back.  Returns ``label,
-    day, forecast, lower, upper`` (counts, not below 0).
+    A line is fitted to the daily counts up to ``as_of``; each weekday's mean
+    residual is added back.  Returns ``label, day, forecast, lower, upper``
+    (counts, not below 0); a provider without registrations has no forecast.
     """
     end = to_date(as_of)
-    start = end - dt.timedelta(days=fit_days - 1)
-    series = daily_registration_counts(users, start, end, providers) \
+    series = registration_series(users, end, providers) \
         .withColumn("x", F.datediff("day", F.lit(end)).cast("double")).withColumn("dow", F.dayofweek("day"))
-    fit = _fit(series, "label", "x", "v")
+    fit = _fit(series, "label", "x", "v", half_life)
+    w = F.pow(F.lit(2.0), F.col("x") / half_life)
     resid = series.join(fit.select("label", "a", "b"), "label") \
-        .groupBy("label", "dow").agg(F.avg(F.col("v") - F.col("a") - F.col("b") * F.col("x")).alias("dow_effect"))
+        .groupBy("label", "dow").agg(F.try_divide(F.sum(w * (F.col("v") - F.col("a") - F.col("b") * F.col("x"))), F.sum(w)).alias("dow_effect"))
     out = _horizon(fit, horizon).withColumn("day", F.date_add(F.lit(end), F.col("ahead"))) \
         .withColumn("dow", F.dayofweek("day")).join(resid, ["label", "dow"], "left")
     pred = F.col("a") + F.col("b") * F.col("x0") + F.coalesce(F.col("dow_effect"), F.lit(0.0))

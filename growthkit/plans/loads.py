@@ -3,9 +3,8 @@
 The operational tables in the folder are the sources.  The folder itself is
 treated as read-only, so each history these jobs append to lives under the
 shared work folder (``spark.checkpoint.dir``), keyed by the source folder and
-seeded once with the folder's existing settings history.  Point the library
-functions in :mod:`growthkit.sources.snapshots` at a real history to load
-into it directly.
+seeded once with the folder's existing settings history.  With ``history`` they
+append to a given history instead, which the download report can read.
 """
 
 from __future__ import annotations
@@ -37,18 +36,18 @@ def _table_name(kind: str, base_dir: str) -> str:
     return f"{kind}_{fingerprint(base_dir)}"
 
 
-def meta_snapshot_load_job(spark: SparkSession, base_dir: str, at=None) -> DataFrame:
+def meta_snapshot_load_job(spark: SparkSession, base_dir: str, at=None, history: str | None = None) -> DataFrame:
     """Append one stamped load of ``meta_information`` to the settings history; return its rows."""
-    path = settings_history_path(spark, base_dir)
+    path = history or settings_history_path(spark, base_dir)
     return S.meta_snapshot_load(T.meta_information(spark, base_dir), path, at,
-                                table=_table_name("settings_history", base_dir))
+                                table=None if history else _table_name("settings_history", base_dir))
 
 
-def meta_snapshot_load_partitioned_job(spark: SparkSession, base_dir: str, at=None) -> DataFrame:
+def meta_snapshot_load_partitioned_job(spark: SparkSession, base_dir: str, at=None, history: str | None = None) -> DataFrame:
     """Append one stamped load into the day-partitioned settings history; return its rows."""
-    path = settings_history_path(spark, base_dir, partitioned=True)
+    path = history or settings_history_path(spark, base_dir, partitioned=True)
     return S.meta_snapshot_load_partitioned(T.meta_information(spark, base_dir), path, at,
-                                            table=_table_name("settings_history_by_day", base_dir))
+                                            table=None if history else _table_name("settings_history_by_day", base_dir))
 
 
 def users_snapshot_load_job(spark: SparkSession, base_dir: str, at=None) -> DataFrame:
@@ -58,10 +57,10 @@ def users_snapshot_load_job(spark: SparkSession, base_dir: str, at=None) -> Data
                                  table=_table_name("account_history", base_dir))
 
 
-def meta_incremental_load_job(spark: SparkSession, base_dir: str, at=None) -> DataFrame:
-    """Append the settings rows changed since the last committed bookmark; return them."""
-    fp = fingerprint(base_dir)
-    path = settings_history_path(spark, base_dir, owner="incremental")
-    # The bookmark lives beside the history it was committed with.
-    bookmark = work_path(spark, "history", "incremental", "bookmarks", fp)
-    return S.meta_incremental_load(T.meta_information(spark, base_dir), path, bookmark, at)
+def meta_incremental_load_job(spark: SparkSession, base_dir: str, at=None, bookmark=None,
+                              history: str | None = None) -> DataFrame:
+    """Append the settings rows changed since ``bookmark`` (default: the last committed one); return them."""
+    path = history or settings_history_path(spark, base_dir, owner="incremental")
+    # Every history has its own log of runs.
+    log = work_path(spark, "history", "incremental", "bookmarks", fingerprint(base_dir, *([history] if history else [])))
+    return S.meta_incremental_load(T.meta_information(spark, base_dir), path, log, at, bookmark=bookmark)

@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthkit.functions import counters as C
@@ -117,6 +117,13 @@ def download_entries(snapshots: DataFrame, first: dt.date, last: dt.date, strict
 
 # --- reports -----------------------------------------------------------------
 
+def platform_measures(users: DataFrame, devices: DataFrame, as_of: dt.date, bound_current: bool = False) -> DataFrame:
+    """The rows of :func:`platform_users` without growth and Total."""
+    per_type = cumulative_distinct(platform_links(users, devices), "device_type", contact_key("mobile", "email"),
+                                   "created_at", to_date(as_of), bound_current=bound_current)
+    return per_type.select(platform_label("label").alias("label"), "previous_value", "current_value")
+
+
 def platform_users(users: DataFrame, devices: DataFrame, as_of: dt.date,
                    bound_current: bool = False) -> DataFrame:
     """Distinct people per device platform: registered up to ``as_of - 1`` against all.
@@ -127,11 +134,8 @@ def platform_users(users: DataFrame, devices: DataFrame, as_of: dt.date,
     (the backdated form).  The Total adds the rows, so a person on two
     platforms counts twice.  Sorted by current value, Total last.
     """
-    joined = platform_links(users, devices)
-    per_type = cumulative_distinct(joined, "device_type", contact_key("mobile", "email"), "created_at",
-                                   to_date(as_of), bound_current=bound_current)
-    labelled = per_type.select(platform_label("label").alias("label"), "previous_value", "current_value")
-    return sort_small(with_total(as_report(labelled)), report_order("platform_users"))
+    measures = platform_measures(users, devices, as_of, bound_current)
+    return sort_small(with_total(as_report(measures)), report_order("platform_users"))
 
 
 def platform_users_bounded(users: DataFrame, devices: DataFrame, as_of: dt.date) -> DataFrame:
@@ -194,15 +198,12 @@ def provisioned_users(users: DataFrame, as_of: dt.date,
     return sort_small(with_total(as_report(per_provider)), report_order("provisioned_users"))
 
 
-def provider_reports(users: DataFrame, as_of: dt.date, providers: Sequence[str] = DEFAULT_PROVIDERS
-                     ) -> tuple[DataFrame, DataFrame]:
-    """:func:`daily_registrations` and :func:`provisioned_users` from one scan and one shuffle.
+def provider_measures(users: DataFrame, as_of: dt.date, providers: Sequence[str] = DEFAULT_PROVIDERS) -> DataFrame:
+    """Rows of :func:`daily_registrations` and :func:`provisioned_users`, named by ``report``, from one scan.
 
     The cumulative report must group every account by provider anyway; the
     same per-account row also records whether the account registered on
-    either day, so the daily report costs no second pass.  Both results
-    share the grouped exchange.  Returned unsorted, for documents and
-    backfills that order rows themselves.
+    either day.  Growth and Totals are left to the caller.
     """
     cur_lo = day_start_epoch(to_date(as_of))
     prev_lo, hi = cur_lo - 86400, cur_lo + 86400
@@ -212,14 +213,23 @@ def provider_reports(users: DataFrame, as_of: dt.date, providers: Sequence[str]
              F.max(((t >= prev_lo) & (t < cur_lo)).cast("int")).alias("on_prev"),
              F.max(((t >= cur_lo) & (t < hi)).cast("int")).alias("on_cur"))
     counted = F.col("k").isNotNull()
-    per_label = per_key.groupBy("label").agg(
-        F.count_if(counted & (F.col("on_prev") == 1)).alias("d_prev"),
-        F.count_if(counted & (F.col("on_cur") == 1)).alias("d_cur"),
-        F.count_if(counted & (F.col("first_t") < prev_lo + 86400)).alias("c_prev"),
-        F.count_if(counted & (F.col("first_t") < hi)).alias("c_cur"))
-    daily = with_total(as_report(per_label, previous="d_prev", current="d_cur"))
-    cumulative = with_total(as_report(per_label, previous="c_prev", current="c_cur"))
-    return daily, cumulative
+
+    def measures(name: str, previous: Column, current: Column) -> Column:
+        return F.struct(F.lit(name).alias("report"), F.count_if(counted & previous).alias("previous_value"),
+                        F.count_if(counted & current).alias("current_value"))
+
+    both = per_key.groupBy("label").agg(F.array(
+        measures("daily_registrations", F.col("on_prev") == 1, F.col("on_cur") == 1),
+        measures("provisioned_users", F.col("first_t") < cur_lo, F.col("first_t") < hi)).alias("reports"))
+    return both.select("label", F.inline("reports"))
+
+
+def download_measures(snapshots: DataFrame, as_of: dt.date, strict: bool = True,
+                      exclude: Sequence[str] = C.EXCLUDED_PLATFORMS, metric: str = C.DOWNLOADS_METRIC) -> DataFrame:
+    """The rows of :func:`download_growth` without growth and Total."""
+    day = to_date(as_of)
+    entries = download_entries(snapshots, day - dt.timedelta(days=1), day, strict, metric)
+    return snapshot_pivot(entries, "label", "downloads", "modified_at", day).where(~F.col("label").isin(list(exclude)))
 
 
 def download_growth(snapshots: DataFrame, as_of: dt.date, strict: bool = True,
@@ -232,11 +242,8 @@ def download_growth(snapshots: DataFrame, as_of: dt.date, strict: bool = True,
     malformed document or count in the two days fails the job; otherwise it
     is skipped.  Sorted by growth descending, Total last.
     """
-    day = to_date(as_of)
-    entries = download_entries(snapshots, day - dt.timedelta(days=1), day, strict, metric)
-    pivot = snapshot_pivot(entries, "label", "downloads", "modified_at", day)
-    kept = pivot.where(~F.col("label").isin(list(exclude)))
-    return sort_small(with_total(as_report(kept)), report_order("download_growth"))
+    measures = download_measures(snapshots, as_of, strict, exclude, metric)
+    return sort_small(with_total(as_report(measures)), report_order("download_growth"))
 
 
 def download_growth_lenient(snapshots: DataFrame, as_of: dt.date,
@@ -280,9 +287,13 @@ def provisioned_users_job(spark: SparkSession, base_dir: str, as_of=None,
     return provisioned_users(T.users(spark, base_dir), _day(spark, base_dir, as_of), providers)
 
 
-def download_growth_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Strict download growth per platform for the report day (default: newest settings load)."""
-    return download_growth(T.meta_snapshots(spark, base_dir), _day(spark, base_dir, as_of))
+def download_growth_job(spark: SparkSession, base_dir: str, as_of=None, history: str | None = None) -> DataFrame:
+    """Strict download growth per platform for the report day (default: newest settings load).
+
+    ``history`` names another settings history, such as one that the load jobs append to.
+    """
+    snapshots = spark.read.parquet(history) if history else T.meta_snapshots(spark, base_dir)
+    return download_growth(snapshots, to_date(as_of) if as_of is not None else T.newest_load_day(snapshots))
 
 
 def download_growth_lenient_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

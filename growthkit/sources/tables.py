@@ -67,12 +67,17 @@ def load_span(snapshots: DataFrame) -> tuple[dt.date, dt.date] | None:
     return row["lo"], row["hi"]
 
 
-def default_report_day(spark: SparkSession, base_dir: str | None) -> dt.date:
-    """The day of the newest settings load, or today (UTC) when there is none."""
-    span = load_span(meta_snapshots(spark, base_dir).select("modified_at"))
+def newest_load_day(snapshots: DataFrame) -> dt.date:
+    """The day of the newest load in a settings history, or today (UTC) when there is none."""
+    span = load_span(snapshots.select("modified_at"))
     return span[1] if span else dt.datetime.now(dt.timezone.utc).date()
 
 
+def default_report_day(spark: SparkSession, base_dir: str | None) -> dt.date:
+    """The day of the newest settings load of a folder, or today (UTC) when there is none."""
+    return newest_load_day(meta_snapshots(spark, base_dir))
+
+
 def default_report_span(spark: SparkSession, base_dir: str | None) -> tuple[dt.date, dt.date]:
     """The days the settings history covers: the default range of history jobs."""
     span = load_span(meta_snapshots(spark, base_dir).select("modified_at"))

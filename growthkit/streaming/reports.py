@@ -14,8 +14,9 @@ return the result table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,8 @@ def registrations_stream(users: DataFrame, providers: Sequence[str] = DEFAULT_PR
     """Per provider and UTC day of registration: distinct non-NULL accounts (0 if only NULL keys).
 
     Registration times with no calendar day (beyond the year 9999, such as
-    milliseconds stored by mistake) can be no report day and are left out.
+    milliseconds stored by mistake) can be no report day; their rows are what
+    :func:`rejected_registrations` returns.
     """
     rows = users.where(F.col("reg_platform").isin(list(providers)) & F.col("created_at").isNotNull()) \
         .select(F.col("reg_platform").alias("label"), epoch_utc_day("created_at").alias("day"), "uuid") \
@@ -42,6 +44,25 @@ def registrations_stream(users: DataFrame, providers: Sequence[str] = DEFAULT_PR
                 .groupBy("label", "day").agg(F.count("uuid").alias("registrations")))
 
 
+def rejected_registrations(users: DataFrame, providers: Sequence[str] = DEFAULT_PROVIDERS) -> DataFrame:
+    """Provider rows, unchanged, whose registration time has no calendar day."""
+    return users.where(F.col("reg_platform").isin(list(providers)) & F.col("created_at").isNotNull()
+                       & epoch_utc_day("created_at").isNull())
+
+
+def _distinct_within_batches(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows within each Arrow batch, where they are read.
+
+    A stream's own de-duplication shuffles every row first; this way an account with
+    very many links sends only a few.
+    """
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def download_max_stream(snapshots: DataFrame, metric: str = C.DOWNLOADS_METRIC) -> DataFrame:
     """Per platform label and UTC day: the highest count (bad content never fails the stream)."""
     rows = snapshots.where(F.col("meta_name") == F.lit(metric)).select("modified_at", "meta_value")
@@ -57,7 +78,8 @@ def platform_users_stream(devices: DataFrame, users: DataFrame) -> DataFrame:
     already seen in earlier batches are dropped by the de-duplication state.
     """
     accounts = users.where(F.col("status") == 0).select("uuid", "mobile", "email")
-    links = devices.where(F.col("device_type").isin(list(COUNTED_DEVICE_TYPES))).select("user_id", "device_type")
+    links = devices.where(F.col("device_type").isin(list(COUNTED_DEVICE_TYPES)) & F.col("user_id").isNotNull())
+    links = _distinct_within_batches(links.select("user_id", "device_type"))
     people = links.join(accounts, links["user_id"] == accounts["uuid"], "inner") \
         .select("device_type", contact_key("mobile", "email").alias("k"))
     return (people.dropDuplicates(["device_type", "k"])
@@ -76,7 +98,14 @@ def _run(spark: SparkSession, name: str, base_dir: str, result: DataFrame) -> Da
 
 
 def registrations_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the registrations stream over ``users`` until caught up; return its result table."""
+    """Run the registrations stream over ``users`` until caught up; return its result table.
+
+    Rows without a calendar day are appended to a ``rejected`` table beside it.
+    """
+    out = work_path(spark, "streams", "registrations", fingerprint(base_dir, STATE_VERSION))
+    rejected = rejected_registrations(table_stream(spark, base_dir, T.USERS))
+    run_until_caught_up(rejected.writeStream.format("parquet").trigger(availableNow=True)
+                        .option("checkpointLocation", f"{out}/rejected-checkpoint").start(f"{out}/rejected"))
     return _run(spark, "registrations", base_dir, registrations_stream(table_stream(spark, base_dir, T.USERS)))
 
 

@@ -138,3 +138,9 @@ def test_daily_report_fails_with_the_download_report(spark):
         G.SNAPSHOTS_SCHEMA))
     with pytest.raises(Exception):
         D.daily_report(users, devices, bad, G.AS_OF).collect()
+
+
+def test_daily_report_reads_users_once_per_purpose(spark, sf):
+    plan = D.daily_report(*sf, dt.date(2024, 1, 31))._jdf.queryExecution().optimizedPlan().toString()
+    # Platforms and providers each need their own pass over the accounts; the settings history needs one.
+    assert plan.count("reg_platform#") and plan.count("Relation [uuid#") == 2 and plan.count("Relation [meta_name#") == 1

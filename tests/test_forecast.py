@@ -26,7 +26,7 @@ def test_download_fit_matches_numpy(spark):
     as_of = t0 + dt.timedelta(days=len(ys) - 1)
     out = {r["day"]: r["forecast"] for r in FC.download_forecast(snaps, as_of, horizon=3).collect()}
     x = np.arange(len(ys)) - (len(ys) - 1)
-    b, a = np.polyfit(x, ys, 1)
+    b, a = np.polyfit(x, ys, 1, w=np.sqrt(2.0 ** (x / 5)))
     for k in (1, 2, 3):
         assert out[as_of + dt.timedelta(days=k)] == round(a + b * k)
 

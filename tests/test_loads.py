@@ -124,3 +124,21 @@ def test_incremental_load_finishes_a_stopped_run_once(spark, source, tmp_path, m
         S.meta_incremental_load(source, hist, mark)
     assert S.meta_incremental_load(source, hist, mark).count() == 3
     assert spark.read.parquet(hist).count() == 3
+
+
+def test_a_load_into_a_history_changes_the_next_download_report(spark, source, tmp_path):
+    base, hist = str(tmp_path / "tables"), str(tmp_path / "history")
+    source.write.parquet(f"{base}/meta_information.parquet")
+    G.frames(spark)[2].write.parquet(hist)
+    before = {r[0]: r[2] for r in R.download_growth_job(spark, base, G.AS_OF, history=hist).collect()}
+    L.meta_snapshot_load_job(spark, base, at="2024-01-30T20:00:00", history=hist)
+    after = {r[0]: r[2] for r in R.download_growth_job(spark, base, G.AS_OF, history=hist).collect()}
+    assert before["Android"] < after["Android"] == 200
+
+
+def test_incremental_job_takes_a_bookmark(spark, source, tmp_path):
+    base, hist = str(tmp_path / "tables"), str(tmp_path / "history")
+    source.write.parquet(f"{base}/meta_information.parquet")
+    G.frames(spark)[2].write.parquet(hist)
+    for bookmark, rows in (("2024-01-29", 1), ("2024-01-31", 0), ("2024-01-29", 1)):
+        assert L.meta_incremental_load_job(spark, base, bookmark=bookmark, history=hist).count() == rows

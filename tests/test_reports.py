@@ -3,8 +3,9 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from growthkit.operators.compare import REPORT_COLUMNS
+from growthkit.operators.compare import REPORT_COLUMNS, as_report, with_total
 from growthkit.plans import counters as K
 from growthkit.plans import reports as R
 from growthkit.sources import tables as T
@@ -113,7 +114,9 @@ def test_repeated_rows_change_nothing(inputs):
 
 def test_provider_reports_share_one_pass(spark, inputs, data_dir):
     for users, day in [(inputs[0], G.AS_OF), (T.users(spark, os.path.join(data_dir, "sf0.01")), "2024-01-31")]:
-        daily, cumulative = R.provider_reports(users, day)
+        both = R.provider_measures(users, day)
+        daily, cumulative = (with_total(as_report(both.where(F.col("report") == name)))
+                             for name in ("daily_registrations", "provisioned_users"))
         assert sorted(G.rows(daily), key=repr) == sorted(G.rows(R.daily_registrations(users, day)), key=repr)
         assert sorted(G.rows(cumulative), key=repr) == sorted(G.rows(R.provisioned_users(users, day)), key=repr)
 

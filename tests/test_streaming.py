@@ -109,3 +109,10 @@ def test_stream_job_rerun_returns_the_same_table(spark, sf):
     assert first == again and len(first) > 0
     loaded = loader.meta_snapshot_stream_load_job(spark, sf).count()
     assert loader.meta_snapshot_stream_load_job(spark, sf).count() == loaded
+
+
+def test_registrations_without_a_day_are_rejected_unchanged(spark):
+    # Made-up accounts: one time is in milliseconds beyond the year 9999.
+    rows = [("a", 1706572800000, "BSNL"), ("b", 1706572800, "BSNL"), ("c", None, "BSNL"), ("d", 1706572800000, "WEB")]
+    users = spark.createDataFrame(rows, "uuid string, created_at bigint, reg_platform string")
+    assert [tuple(r) for r in SR.rejected_registrations(users).collect()] == rows[:1]
