@@ -46,11 +46,12 @@ def letter_grams(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray,
     return grams, early[early < len(raw)], offsets
 
 
-def count_grams(texts: DataFrame, classes: int, order: int = 5) -> DataFrame:
+def count_grams(texts: DataFrame, classes: int, order: int = 5, once: bool = False) -> DataFrame:
     """How often each gram occurs in each class: ``gram, n0, n1, ...``.
 
     ``texts`` has columns ``text`` and ``class`` (0 to ``classes - 1``).  All rows
-    count.  Each task merges its own counts before they are shuffled.
+    count; with ``once`` a gram counts once per text however often that repeats
+    it.  Each task merges its own counts before they are shuffled.
     """
     names = [f"n{c}" for c in range(classes)]
 
@@ -58,7 +59,13 @@ def count_grams(texts: DataFrame, classes: int, order: int = 5) -> DataFrame:
         for batch in batches(rows, "text", 4 << 20):
             grams, early, offsets = letter_grams(batch.column("text"), order)
             kind = np.repeat(batch.column("class").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(offsets))
-            both = np.delete(grams * np.int64(classes) + kind, early)
+            both = grams * np.int64(classes) + kind
+            if once:
+                span = np.int64(classes) << (5 * order)
+                row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+                both = np.unique(np.delete(row * span + both, early)) % span
+            else:
+                both = np.delete(both, early)
             found, n = np.unique(both, return_counts=True)
             counts = [np.where(found % classes == c, n, 0) for c in range(classes)]
             yield pa.RecordBatch.from_arrays([pa.array(found // classes), *map(pa.array, counts)],
@@ -70,12 +77,15 @@ def count_grams(texts: DataFrame, classes: int, order: int = 5) -> DataFrame:
 
 
 def kneser_ney(counts: np.ndarray, below: np.ndarray, discount: float = 0.75) -> np.ndarray:
-    """Next-symbol probabilities: discounted counts plus the freed mass spread as the shorter context says."""
+    """Next-symbol probabilities: discounted counts plus the freed mass spread as the shorter context says.
+
+    Counts up to ``discount`` have no say of their own, only through shorter contexts.
+    """
     table = counts.reshape(-1, 32)
-    total, kinds = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
+    kept, total = np.maximum(table - discount, 0), table.sum(1, keepdims=True)
     rest = np.resize(below, counts.shape).reshape(-1, 32)
     with np.errstate(divide="ignore", invalid="ignore"):
-        p = (np.maximum(table - discount, 0) + discount * kinds * rest) / total
+        p = (kept + (total - kept.sum(1, keepdims=True)) * rest) / total
     return np.where(total > 0, p, rest).astype(np.float32).ravel()
 
 

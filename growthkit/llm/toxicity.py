@@ -1,6 +1,8 @@
 """Toxicity scores from two letter models, one of toxic and one of ordinary texts.
 
 Both are Kneser-Ney models over runs of five symbols, learned from labelled texts.
+They count in how many texts a run occurs, and discount so much that a few texts
+with a wrong label teach nothing.
 A text's evidence is the log-likelihood ratio of the two per symbol: over the
 whole text, and over its most toxic stretch, since a long text may hold a single
 abusive passage.  A logistic curve, fitted to labelled texts that the models
@@ -10,6 +12,7 @@ have not seen, turns both into a probability.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,9 @@ from growthkit.llm.words import batches
 
 ORDER = 5
 #: Symbols of the stretch that is judged by itself.
-WINDOW = 24
+WINDOW = 16
+#: Runs that no more texts of a kind hold say nothing about it by themselves.
+DISCOUNT = 3
 #: Labelled texts at most to which the logistic curve (three numbers) is fitted.
 CURVE_ROWS = 20_000
 #: Label tables up to this many rows are sent to every task; larger ones are joined by a shuffle.
@@ -64,10 +69,10 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, id: str = "doc_id",
                    .where("class IN (0, 1) AND id IS NOT NULL").withColumn("fold", _fold("id")).where("fold <> 0"))
     kinds = {r["class"]: r["count"] for r in known.groupBy("class").count().collect()}
     learned = docs.join(F.broadcast(known) if sum(kinds.values()) <= SMALL_TABLE else known, "id")
-    counts = count_grams(learned.where("fold <> 4"), 2, ORDER).toPandas()
+    counts = count_grams(learned.where("fold <> 4"), 2, ORDER, once=True).toPandas()
     table = spark.sparkContext.broadcast(log_ratio(
         counts["gram"].to_numpy(np.int64), [counts[c].to_numpy(np.float64) for c in ("n0", "n1")], ORDER,
-        kneser_ney, distinct=True))
+        partial(kneser_ney, discount=DISCOUNT), distinct=True))
     # A spread-out order by hash makes the sample the same in every run.
     sample = (_scored(learned.where("fold = 4").withColumn("mark", F.col("class")), table, None)
               .orderBy(F.xxhash64("id")).limit(CURVE_ROWS).toPandas())
