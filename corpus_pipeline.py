@@ -21,25 +21,40 @@ from growthkit.llm.secret_scan import redact_secrets
 from growthkit.llm.toxicity import toxicity_scores
 
 
+#: Ids may be missing, repeated or shared by different texts, so rows are judged by a number of their own.
+ROW = "row_number"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a unique number in every row, which is fixed when the table is written."""
+    return Scratch(spark, "numbered").keep(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ids are not rejected, in all their columns (rows without an id stay)."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The numbered documents but for the rejected rows, without their numbers."""
+    return docs.join(rejected.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the toxicity models reject."""
-    scores = toxicity_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    docs = _numbered(spark, docs)
+    scores = toxicity_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"), row=ROW)
     return _without(docs, scores.where("predicted = 1"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    return _without(docs, near_copies(docs).where("component_id <> doc_id"))
+    """Of each group of near copies, keep one row: the first with the smallest id."""
+    docs = _numbered(spark, docs)
+    groups = near_copies(docs, id=ROW)
+    first = (groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id")
+                   .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW))[ROW].alias(ROW)))
+    return _without(docs, groups.select(ROW).join(first, ROW, "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that repeat benchmark items."""
-    return _without(docs, contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    docs = _numbered(spark, docs)
+    return _without(docs, contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), id=ROW))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

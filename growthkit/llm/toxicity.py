@@ -52,7 +52,7 @@ def _scored(docs: DataFrame, table, weights: np.ndarray | None) -> DataFrame:
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
-                    label: str = "toxic") -> DataFrame:
+                    label: str = "toxic", row: str | None = None) -> DataFrame:
     """Score every document: its id, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5).
 
     ``held_out`` rows (the CRC-32 of the id as text is divisible by 5) are never
@@ -61,7 +61,8 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, id: str = "doc_id",
     than 0 and 1 are ignored.  NULL and empty texts have no evidence and get the
     curve's value at none.  Without labelled rows of both kinds every score is the
     share of toxic labels (0 without any).  Rows with a NULL id are scored, not
-    learned from; repeated rows are scored as often as they occur.
+    learned from; repeated rows are scored as often as they occur.  ``row`` names a
+    ``bigint`` column that stands for the id in the result, where ids are not unique.
     """
     spark = documents.sparkSession
     docs = documents.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
@@ -81,8 +82,11 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, id: str = "doc_id",
     else:
         share = kinds.get(1, 0) / max(1, sum(kinds.values()))
         weights = np.array([0.0, 0.0, np.log(max(share, 1e-9) / max(1 - share, 1e-9))])
-    out = _scored(docs.withColumn("mark", F.lit(0)), table, weights)
-    return out.select(F.col("id").alias(id), F.coalesce(_fold("id") == 0, F.lit(False)).alias("held_out"),
+    held_out = F.coalesce(_fold("id") == 0, F.lit(False)).cast("int")
+    named = documents.select(F.col(id).cast("bigint").alias("id"), F.col(row or id).cast("bigint").alias("name"),
+                             F.col(text).alias("text"))
+    out = _scored(named.select(F.col("name").alias("id"), held_out.alias("mark"), "text"), table, weights)
+    return out.select(F.col("id").alias(row or id), (F.col("mark") == 1).alias("held_out"),
                       F.col("a").alias("score"), (F.col("a") >= 0.5).cast("int").alias("predicted"))
 
 
