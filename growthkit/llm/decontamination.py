@@ -1,10 +1,10 @@
 """Benchmark decontamination: find documents that hold test items, also edited ones.
 
-Runs of four words that are rare in the benchmark are seeds.  Documents are
-scanned against a fixed-size bitmap of them, and stretches around the hits are
-joined with the items that share a seed.  A Smith-Waterman alignment over words
-then scores how much of an item a stretch repeats, allowing for changed, missing
-and added words.
+Every run of four words in the benchmark is a seed.  Documents are scanned
+against a fixed-size bitmap of them, and stretches around the hits are joined
+with the items that share a seed.  A Smith-Waterman alignment over words then
+scores how much of an item a stretch repeats, allowing for changed, missing and
+added words.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthkit.llm.bitmap import bitmap, may_hold
@@ -23,8 +23,6 @@ from growthkit.llm.words import batches, grams, words
 SEED = 4
 #: Longer items are aligned in parts of this many words.
 PART = 128
-#: A seed is rare if at most so many items hold it; every part keeps its KEPT rarest ones in any case.
-RARE, KEPT = 8, 8
 
 
 def align(item: np.ndarray, passage: np.ndarray, miss: float = 0.5) -> tuple[float, int]:
@@ -69,15 +67,15 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.5,
     spark = documents.sparkSession
     scratch = Scratch(spark, "decontamination")
     kinds = documents.schema[id].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()
-    parts = scratch.keep(
+    items = scratch.keep(
         benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).mapInArrow(
-            _item_parts, f"item {kinds[1]}, part bigint, item_words array<bigint>, seeds array<bigint>")
-        .dropDuplicates(["item", "item_words"]).withColumn("pid", F.monotonically_increasing_id()), "items")
-    seeds = parts.select("pid", F.explode("seeds").alias("seed"))
-    seeds = (seeds.join(seeds.groupBy("seed").agg(F.count("*").alias("held")), "seed")
-                  .withColumn("rank", F.row_number().over(Window.partitionBy("pid").orderBy("held", "seed")))
-                  .where((F.col("held") <= RARE) | (F.col("rank") <= KEPT)).select("seed", "pid"))
-    seeds = scratch.keep(seeds, "seeds")
+            _item_parts, f"item {kinds[1]}, part bigint, item_words array<bigint>, seeds array<bigint>"), "items")
+    # Equal parts are aligned once, however many items hold them.
+    parts = scratch.keep(items.dropDuplicates(["item_words"]).select("item_words", "seeds")
+                              .withColumn("pid", F.monotonically_increasing_id()), "parts")
+    holders = scratch.keep(items.select("item", "item_words").join(parts.select("item_words", "pid"), "item_words")
+                                .select("item", "pid").distinct(), "holders")
+    seeds = scratch.keep(parts.select("pid", F.explode("seeds").alias("seed")), "seeds")
     bits = spark.sparkContext.broadcast(bitmap(seeds, "seed"))
 
     def passages(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,24 +107,24 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.5,
     def aligned(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             out = []
-            for key, what, start, passage, own in zip(
-                    batch.column("id").to_pylist(), batch.column("item").to_pylist(), batch.column("start").to_pylist(),
+            for key, pid, start, passage, own in zip(
+                    batch.column("id").to_pylist(), batch.column("pid").to_pylist(), batch.column("start").to_pylist(),
                     batch.column("words"), batch.column("item_words")):
                 passage, own = passage.values.to_numpy(), own.values.to_numpy()
                 if np.isin(own, passage).mean() < least:  # no alignment can score more than the shared words
                     continue
                 score, end = align(own, passage)
                 if score >= least * len(own):
-                    out.append((key, what, score / len(own), start + max(0, end - len(own)), start + end - 1))
-            types = batch.schema.field("id").type, batch.schema.field("item").type, pa.float64(), pa.int64(), pa.int64()
+                    out.append((key, pid, score / len(own), start + max(0, end - len(own)), start + end - 1))
+            types = batch.schema.field("id").type, pa.int64(), pa.float64(), pa.int64(), pa.int64()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 5, types)],
-                                             names=["id", "item", "score", "first_word", "last_word"])
+                                             names=["id", "pid", "score", "first_word", "last_word"])
 
-    whole = (pairs.join(parts.select("pid", "item", "item_words"), "pid")
+    whole = (pairs.join(parts.select("pid", "item_words"), "pid")
                   .join(found.select("place", "id", "start", "words"), "place")
-                  .select("id", "item", "start", "words", "item_words"))
-    best = whole.mapInArrow(aligned, f"id {kinds[0]}, item {kinds[1]}, score double, first_word bigint, last_word bigint")
-    return (best.groupBy("id", "item").agg(F.max(F.struct("score", "first_word", "last_word")).alias("best"))
+                  .select("id", "pid", "start", "words", "item_words"))
+    best = whole.mapInArrow(aligned, f"id {kinds[0]}, pid bigint, score double, first_word bigint, last_word bigint")
+    return (best.join(holders, "pid").groupBy("id", "item").agg(F.max(F.struct("score", "first_word", "last_word")).alias("best"))
                 .select(F.col("id").alias(id), F.col("item").alias(item), "best.*"))
 
 

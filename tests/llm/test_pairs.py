@@ -95,3 +95,15 @@ def test_nearest_is_exact_without_relaxing_and_close_with(spark):
         assert got.keys() == want.keys()
         assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in want]) >= least
     assert nearest(df.limit(0), F.lit(True)).collect() == []
+
+
+def test_edited_items_of_a_common_template_are_found(spark):
+    # Invented items: 20 equal ones, and 20 that differ in their last words.
+    r = random.Random(9)
+    same, frame = r.choices(VOCABULARY, k=40), r.choices(VOCABULARY, k=34)
+    items = [same] * 20 + [frame + r.choices(VOCABULARY, k=6) for _ in range(20)]
+    edited = [["new" if k % 5 == shift else w for k, w in enumerate(x)] for x in (same, items[-1]) for shift in range(5)]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(edited)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in contaminated(docs, benchmark).collect()}
+    assert {(d, i) for d in range(5) for i in range(20)} | {(d, 39) for d in range(5, 10)} <= found
