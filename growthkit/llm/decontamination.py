@@ -38,6 +38,11 @@ def align(item: np.ndarray, passage: np.ndarray, miss: float = 0.5) -> tuple[flo
     return best, end
 
 
+def least_share(n: int, least: float) -> float:
+    """Share of an item of ``n`` words that counts as found: short ones, which share common phrases, need nearly all."""
+    return float(np.interp(n, (8, 12, 15), (1.0, max(least, 0.875), least)))
+
+
 def _item_parts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches(rows, "text"):
         hashes, _, _, ranges = words(batch.column("text"))
@@ -58,7 +63,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.5,
     """Test items found in documents: the ids, ``score``, and the ``first_word`` and ``last_word`` of the passage.
 
     ``score`` is the alignment score as a share of the item's words (for long
-    items, of its best 128-word part); pairs below ``least`` are left out.
+    items, of its best 128-word part); pairs below ``least`` are left out, and items
+of fewer than 15 words need more, those of up to 8 all their words in a row.
     Returns one row per document and item, none for clean documents.  NULL and
     empty texts match nothing, and neither do items of fewer than four words,
     which ordinary text holds by chance.  Rows without an id are reported with
@@ -111,10 +117,11 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.5,
                     batch.column("id").to_pylist(), batch.column("pid").to_pylist(), batch.column("start").to_pylist(),
                     batch.column("words"), batch.column("item_words")):
                 passage, own = passage.values.to_numpy(), own.values.to_numpy()
-                if np.isin(own, passage).mean() < least:  # no alignment can score more than the shared words
+                needed = least_share(len(own), least)
+                if np.isin(own, passage).mean() < needed:  # no alignment can score more than the shared words
                     continue
                 score, end = align(own, passage)
-                if score >= least * len(own):
+                if score >= needed * len(own):
                     out.append((key, pid, score / len(own), start + max(0, end - len(own)), start + end - 1))
             types = batch.schema.field("id").type, pa.int64(), pa.float64(), pa.int64(), pa.int64()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 5, types)],

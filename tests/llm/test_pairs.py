@@ -107,3 +107,11 @@ def test_edited_items_of_a_common_template_are_found(spark):
     benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id bigint, text string")
     found = {(r["doc_id"], r["item_id"]) for r in contaminated(docs, benchmark).collect()}
     assert {(d, i) for d in range(5) for i in range(20)} | {(d, 39) for d in range(5, 10)} <= found
+
+
+def test_common_phrases_are_no_short_items(spark):
+    docs = [(1, "He is the president of the United States and lives there"), (2, "so what is the capital of the united states? Guess"),
+            (3, "Ask what is the capital of the region first")]
+    benchmark = spark.createDataFrame([(1, "What is the capital of the United States?")], "item_id bigint, text string")
+    found = contaminated(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()
+    assert [(r["doc_id"], r["score"]) for r in found] == [(2, 1.0)]
