@@ -105,9 +105,8 @@ def page_languages(pages: DataFrame, texts: DataFrame, id: str = "page_id", url:
     k = range(len(languages))
     total = F.array(*(F.sum(F.col("p")[i]) for i in k)).alias("n")
     seen = read_pages.where("has_text")
-    hosts = seen.groupBy("host", "ending").agg(total)
-    endings = hosts.groupBy("ending").agg(F.array(*(F.sum(F.col("n")[i]) for i in k)).alias("m"))
-    priors = scratch.keep(hosts.join(endings, "ending"), "priors")
+    hosts = scratch.keep(seen.groupBy("host", "ending").agg(total), "hosts")
+    endings = scratch.keep(hosts.groupBy("ending").agg(F.array(*(F.sum(F.col("n")[i]) for i in k)).alias("m")), "endings")
     said = seen.groupBy("d", "a").agg(total).toPandas()  # at most (languages + 1) squared rows
     tables = {c: np.full((len(languages) + 1, len(languages)), 0.5) for c in ("d", "a")}
     overall = np.full(len(languages), 0.5)
@@ -136,7 +135,8 @@ def page_languages(pages: DataFrame, texts: DataFrame, id: str = "page_id", url:
                  pa.array([languages[i] if h else None for i, h in zip(alone, has)], pa.string()), batch.column("declared")],
                 names=["id", "lang", "confidence", "text_lang", "declared"])
 
-    out = read_pages.join(priors.select("host", "n", "m"), "host", "left").select(
+    # A host without any text still has the prior of its ending.
+    out = read_pages.join(hosts.select("host", "n"), "host", "left").join(endings, "ending", "left").select(
         "id", "p", "n", "m", "has_text", "d", "a", F.nullif("declared", F.lit("")).alias("declared"))
     return out.mapInArrow(fuse, f"id {kind}, lang string, confidence double, text_lang string, declared string"
                           ).withColumnRenamed("id", id)
