@@ -32,7 +32,9 @@ def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The numbered documents but for the rejected rows, without their numbers."""
-    return docs.join(rejected.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
+    # Written first, so that a short list is sent to the texts instead of shuffling them.
+    rejected = Scratch(docs.sparkSession, "rejected").keep(rejected.select(ROW).distinct(), "rows")
+    return docs.join(rejected, ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
