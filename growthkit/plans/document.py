@@ -87,7 +87,7 @@ def daily_report(users: DataFrame, devices: DataFrame, snapshots: DataFrame, as_
     for name, measures in (("platform_users", R.platform_measures(users, devices, d)),
                            ("download_growth", R.download_measures(snapshots, d))):
         rows = rows.unionByName(measures.withColumn("report", F.lit(name)))
-    return render_documents(_with_totals(rows.withColumn("as_of", F.lit(d).cast("date")), d, d))
+    return render_documents(with_totals(rows.withColumn("as_of", F.lit(d).cast("date")), d, d))
 
 
 # --- per-day report rows ---------------------------------------------------------
@@ -117,11 +117,12 @@ def report_rows(users: DataFrame, devices: DataFrame, snapshots: DataFrame, star
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return _with_totals(rows, s, e)
+    return with_totals(rows, s, e)
 
 
-def _with_totals(rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Add growth, and the Total of every report and day of ``start..end`` (all NULL without rows).
+def with_totals(rows: DataFrame, start: dt.date, end: dt.date,
+                reports: Sequence[str] = tuple(name for name, _, _ in SECTIONS)) -> DataFrame:
+    """Add growth, and the Total of each of ``reports`` and every day of ``start..end`` (all NULL without rows).
 
     Each row is added to its Total in the same pass, so the reports are computed once.
     """
@@ -133,7 +134,7 @@ def _with_totals(rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     both = rows.select("as_of", "report", F.inline(F.array(entry(False, F.col("label"), *own), entry(True, name, *own))))
     grid = (rows.sparkSession.range(1)
             .select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("as_of"))
-            .select("as_of", F.explode(F.array(*[F.lit(n) for n, _, _ in SECTIONS])).alias("report"))
+            .select("as_of", F.explode(F.array(*map(F.lit, reports))).alias("report"))
             .select("as_of", "report", F.inline(F.array(entry(True, name, *none)))))
     sums = both.unionByName(grid).groupBy("as_of", "report", "total", "label").agg(
         F.sum("previous_value").alias("previous_value"), F.sum("current_value").alias("current_value"))
@@ -147,27 +148,31 @@ def _with_growth(rows: DataFrame) -> DataFrame:
                        growth_pct("previous_value", "current_value").alias("growth_pct"))
 
 
+def _in_range(start: dt.date, end: dt.date) -> Column:
+    return F.col("as_of").between(F.lit(to_date(start)), F.lit(to_date(end)))
+
+
 def report_backfill(users: DataFrame, devices: DataFrame, snapshots: DataFrame, start: dt.date, end: dt.date,
                     out_path: str, strict: bool = True, table: str | None = None) -> DataFrame:
     """Recompute the four reports for ``start..end`` and write them partitioned by ``as_of``.
 
-    Only the days of the range are replaced; with ``strict`` any bad counter
-    content in the range fails the job before a single day is replaced.
+    Only the days of the range are replaced, and only they are returned; with ``strict``
+    any bad counter content in the range fails the job before a single day is replaced.
     """
     rows = report_rows(users, devices, snapshots, start, end, strict).repartition("as_of")
     return write_table(rows, out_path, mode="overwrite", partition_by=["as_of"], table=table,
-                       replace_partitions=True).select(*REPORT_ROW_COLUMNS)
+                       replace_partitions=True).where(_in_range(start, end)).select(*REPORT_ROW_COLUMNS)
 
 
 def daily_report_backfill(users: DataFrame, devices: DataFrame, snapshots: DataFrame, start: dt.date,
                           end: dt.date, out_path: str, table: str | None = None) -> DataFrame:
-    """Rebuild the daily document of every day of ``start..end``, written partitioned by ``as_of``.
+    """Rebuild the daily document of every day of ``start..end``, written partitioned by ``as_of``, and return them.
 
     Fails, replacing nothing, when the strict download report fails for any day.
     """
     docs = render_documents(report_rows(users, devices, snapshots, start, end, strict=True)).repartition("as_of")
     return write_table(docs, out_path, mode="overwrite", partition_by=["as_of"], table=table,
-                       replace_partitions=True).select("as_of", "subject", "html")
+                       replace_partitions=True).where(_in_range(start, end)).select("as_of", "subject", "html")
 
 
 def nightly_run(source: DataFrame, history_path: str, users: DataFrame, devices: DataFrame,
