@@ -115,7 +115,7 @@ def shingle_sets(column: pa.Array, n: int = 5) -> Iterator[np.ndarray]:
             yield grams(hashes[a:b], int(b - a)) ^ np.uint64(b - a) if b > a else hashes[:0]
 
 
-def batches(rows: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def batches(rows: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``most_bytes`` of text at most (one row at least)."""
     for batch in rows:
         if not batch.num_rows:

@@ -115,3 +115,26 @@ def test_common_phrases_are_no_short_items(spark):
     benchmark = spark.createDataFrame([(1, "What is the capital of the United States?")], "item_id bigint, text string")
     found = contaminated(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()
     assert [(r["doc_id"], r["score"]) for r in found] == [(2, 1.0)]
+
+
+@pytest.mark.parametrize("case", ["plain", "one-long", "tiny", "mixed-lengths"])
+def test_nearest_is_exact_for_vectors_of_any_length(spark, case):
+    r = np.random.default_rng(7)
+    v = r.normal(size=(1400, 12))
+    v[30:60] = v[30]
+    if case == "one-long":
+        v[5] *= 1e8
+    if case == "mixed-lengths":
+        v *= 10.0 ** r.uniform(-4, 4, size=(len(v), 1))
+    v = v * 1e-9 if case == "tiny" else v
+    # Queries 40 and 100 are given twice: each row gets its whole answer.
+    rows = [(i, x.tolist()) for i, x in enumerate(v)] + [(i, v[i].tolist()) for i in (40, 100)]
+    ids, every = np.array([i for i, _ in rows]), np.array([x for _, x in rows])
+    want = []
+    for q in np.flatnonzero(ids % 20 == 0):
+        score = np.einsum("ij,ij->i", every, np.broadcast_to(every[q], every.shape))
+        others = np.flatnonzero(ids != ids[q])
+        best = others[np.lexsort((ids[others], -score[others]))][:20]
+        want += [(int(ids[q]), rank, int(ids[b]), float(score[b])) for rank, b in enumerate(best, 1)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").withColumn("row", F.lit("clash"))
+    assert sorted(map(tuple, nearest(df, F.col("vec_id") % 20 == 0).collect())) == sorted(want)

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.test_rows import _abuse
 
@@ -9,10 +11,10 @@ SCHEMA = "doc_id bigint, text string"
 
 
 def _left(stage, spark, rows, folder):
-    docs = spark.createDataFrame(rows, SCHEMA)
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("row_0", F.lit("kept")).withColumn("row_number", F.lit(1))
     left = stage(spark, docs, str(folder))
     assert left.columns == docs.columns
-    return sorted(map(tuple, left.collect()), key=str)
+    return sorted((tuple(r)[:2] for r in left.collect()), key=str)
 
 
 def _prose(seed, n=40):
@@ -41,3 +43,12 @@ def test_toxic_rows_go_without_their_namesakes(spark, tmp_path):
     odd = [(None, toxic), (5000, toxic), (5000, clean), (None, clean)]
     left = _left(corpus_pipeline.drop_toxic, spark, [x[:2] for x in rows] + odd, tmp_path)
     assert [x for x in left if x in odd] == sorted([(5000, clean), (None, clean)], key=str)
+
+
+def test_secrets_are_masked_with_or_without_a_length(spark, tmp_path):
+    rows = [(1, "my password = Xk93hfLq02mmZ and more"), (2, None), (2, "")]  # a made-up password
+    docs = spark.createDataFrame(rows, SCHEMA)
+    want = [(1, "my [secret] and more"), (2, ""), (2, None)]
+    assert sorted(map(tuple, corpus_pipeline.mask_secrets(spark, docs, "").collect()), key=str) == want
+    sized = corpus_pipeline.mask_secrets(spark, docs.withColumn("n_chars", F.lit(36)), "")
+    assert {(r["text"], r["n_chars"]) for r in sized.collect()} == {(t, None if t is None else len(t)) for _, t in want}
