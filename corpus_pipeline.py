@@ -10,6 +10,8 @@ executor never costs more than one stage.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,47 +23,48 @@ from growthkit.llm.secret_scan import redact_secrets
 from growthkit.llm.toxicity import toxicity_scores
 
 
-#: Ids may be missing, repeated or shared by different texts, so rows are judged by a number of their own.
-ROW = "row_number"
-
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a unique number in every row, and the name of that column, which no other has.
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a unique number in every row, which is fixed when the table is written."""
-    return Scratch(spark, "numbered").keep(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
+    Ids may be missing, repeated or shared by different texts.  The numbers are fixed when the table is written.
+    """
+    row = next(name for name in (f"row_{i}" for i in count()) if name not in docs.columns)
+    return Scratch(spark, "numbered").keep(docs.withColumn(row, F.monotonically_increasing_id()), "documents"), row
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, rejected: DataFrame, row: str) -> DataFrame:
     """The numbered documents but for the rejected rows, without their numbers."""
     # Written first, so that a short list is sent to the texts instead of shuffling them.
-    rejected = Scratch(docs.sparkSession, "rejected").keep(rejected.select(ROW).distinct(), "rows")
-    return docs.join(rejected, ROW, "left_anti").drop(ROW)
+    rejected = Scratch(docs.sparkSession, "rejected").keep(rejected.select(row).distinct(), "rows")
+    return docs.join(rejected, row, "left_anti").drop(row)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the toxicity models reject."""
-    docs = _numbered(spark, docs)
-    scores = toxicity_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"), row=ROW)
-    return _without(docs, scores.where("predicted = 1"))
+    docs, row = _numbered(spark, docs)
+    scores = toxicity_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"), row=row)
+    return _without(docs, scores.where("predicted = 1"), row)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near copies, keep one row: the first with the smallest id."""
-    docs = _numbered(spark, docs)
-    groups = near_copies(docs, id=ROW)
-    first = (groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id")
-                   .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW))[ROW].alias(ROW)))
-    return _without(docs, groups.select(ROW).join(first, ROW, "left_anti"))
+    docs, row = _numbered(spark, docs)
+    groups = near_copies(docs, id=row)
+    first = (groups.join(docs.select(row, "doc_id"), row).groupBy("component_id")
+                   .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", row))[row].alias(row)))
+    return _without(docs, groups.select(row).join(first, row, "left_anti"), row)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that repeat benchmark items."""
-    docs = _numbered(spark, docs)
-    return _without(docs, contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), id=ROW))
+    docs, row = _numbered(spark, docs)
+    return _without(docs, contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), id=row), row)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets in the texts; all documents stay."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace secrets in the texts and correct ``n_chars``, where there is one; all documents stay."""
+    masked = redact_secrets(docs)
+    return masked.withColumns({c: F.length("text").cast(docs.schema[c].dataType) for c in ("n_chars",) if c in docs.columns})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
