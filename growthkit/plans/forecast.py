@@ -113,32 +113,64 @@ def registration_series(users: DataFrame, end: dt.date, providers: Sequence[str]
     return days.select("label", "day", F.coalesce(F.try_element_at("found", F.col("day")), F.lit(0)).alias("v"))
 
 
-def registration_forecast(users: DataFrame, as_of: dt.date, horizon: int = 14, half_life: float = 28,
-                          providers: Sequence[str] = DEFAULT_PROVIDERS) -> DataFrame:
-    """Forecast new accounts per provider for the ``horizon`` days after ``as_of``.
+def _weekday_forecast(series: DataFrame, horizon: int, half_life: float) -> DataFrame:
+    """Forecasts of daily counts, each from the days up to its ``made_on``: a line plus the weekday's mean residual.
 
-    A line is fitted to the daily counts up to ``as_of``; each weekday's mean
-    residual is added back.  Returns ``label, day, forecast, lower, upper``
-    (counts, not below 0); a provider without registrations has no forecast.
+    ``series`` has ``label, made_on, day, v``; returns ``label, made_on, day, forecast, lower, upper``.
     """
-    end = to_date(as_of)
-    series = registration_series(users, end, providers) \
-        .withColumn("x", F.datediff("day", F.lit(end)).cast("double")).withColumn("dow", F.dayofweek("day"))
-    fit = _fit(series, "label", "x", "v", half_life)
+    series = series.select(F.struct("label", "made_on").alias("series"), F.datediff("day", "made_on").cast("double").alias("x"),
+                           F.dayofweek("day").alias("dow"), "v")
+    fit = _fit(series, "series", "x", "v", half_life)
     w = F.pow(F.lit(2.0), F.col("x") / half_life)
-    resid = series.join(fit.select("label", "a", "b"), "label") \
-        .groupBy("label", "dow").agg(F.try_divide(F.sum(w * (F.col("v") - F.col("a") - F.col("b") * F.col("x"))), F.sum(w)).alias("dow_effect"))
-    out = _horizon(fit, horizon).withColumn("day", F.date_add(F.lit(end), F.col("ahead"))) \
-        .withColumn("dow", F.dayofweek("day")).join(resid, ["label", "dow"], "left")
+    resid = series.join(fit.select("series", "a", "b"), "series") \
+        .groupBy("series", "dow").agg(F.try_divide(F.sum(w * (F.col("v") - F.col("a") - F.col("b") * F.col("x"))), F.sum(w)).alias("dow_effect"))
+    out = _horizon(fit, horizon).withColumn("day", F.date_add("series.made_on", F.col("ahead"))) \
+        .withColumn("dow", F.dayofweek("day")).join(resid, ["series", "dow"], "left")
     pred = F.col("a") + F.col("b") * F.col("x0") + F.coalesce(F.col("dow_effect"), F.lit(0.0))
     band = _interval(F.col("x0"))
     zero = F.lit(0.0)
-    return out.select("label", "day",
+    return out.select("series.label", "series.made_on", "day",
                       F.round(F.greatest(pred, zero), 2).alias("forecast"),
                       F.round(F.greatest(pred - band, zero), 2).alias("lower"),
                       F.round(F.greatest(pred + band, zero), 2).alias("upper"))
 
 
+def registration_forecast(users: DataFrame, as_of: dt.date, horizon: int = 14, half_life: float = 28,
+                          providers: Sequence[str] = DEFAULT_PROVIDERS) -> DataFrame:
+    """Forecast new accounts per provider for the ``horizon`` days after ``as_of``.
+
+    A line is fitted to the daily counts up to ``as_of``; each weekday's mean
+    residual is added back.  Returns ``label, day, forecast, lower, upper``
+    (counts, not below 0); a provider without registrations has no forecast.
+    """
+    end = to_date(as_of)
+    series = registration_series(users, end, providers).withColumn("made_on", F.lit(end))
+    return _weekday_forecast(series, horizon, half_life).drop("made_on")
+
+
+def registration_forecast_backtest(users: DataFrame, start: dt.date, end: dt.date, horizon: int = 14, half_life: float = 28,
+                                   providers: Sequence[str] = DEFAULT_PROVIDERS) -> DataFrame:
+    """The registration forecasts of every day ``start..end`` beside what came, and beside the last known week.
+
+    ``label, made_on, day, forecast, actual, repeated``: ``repeated`` is the count on the
+    latest known day with the same weekday.  A forecast uses no day after ``made_on``.
+    All forecasts are fitted at once, on one row per provider, day made and day known; days
+    that weigh less than 2**-60 are left out, which changes no printed digit.
+    """
+    start, end = to_date(start), to_date(end)
+    counts = registration_series(users, end + dt.timedelta(days=horizon), providers)
+    until = F.least(F.lit(end), F.date_add("day", int(60 * half_life)))
+    made = F.explode(F.sequence(F.greatest(F.lit(start), F.col("day")), until)).alias("made_on")
+    known = counts.where(F.col("day").between(F.lit(start - dt.timedelta(days=int(60 * half_life))), F.lit(end))).select("label", made, "day", "v")
+    out = _weekday_forecast(known, horizon, half_life).select("label", "made_on", "day", "forecast")
+    weeks = F.ceil(F.datediff("day", "made_on") / F.lit(7)).cast("int")
+    out = out.withColumn("like", F.date_sub("day", 7 * weeks))
+    for column, day in (("actual", "day"), ("repeated", "like")):
+        out = out.join(counts.select("label", F.col("day").alias(day), F.col("v").alias(column)), ["label", day], "left")
+    return out.select("label", "made_on", "day", "forecast",
+                      *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("actual", "repeated")))
+
+
 # --- jobs over a folder of tables ---------------------------------------------
 
 def download_forecast_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
@@ -151,3 +183,9 @@ def registration_forecast_job(spark: SparkSession, base_dir: str, as_of=None) ->
     """Forecast daily new accounts per provider after the newest settings load day."""
     day = to_date(as_of) if as_of is not None else T.default_report_day(spark, base_dir)
     return registration_forecast(T.users(spark, base_dir), day)
+
+
+def registration_forecast_backtest_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Registration forecasts made on every day the settings history covers, unless given, against what came."""
+    lo, hi = T.default_report_span(spark, base_dir)
+    return registration_forecast_backtest(T.users(spark, base_dir), start or lo, end or hi)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthkit.functions.days import ts_utc_day
 from growthkit.session import fingerprint, work_path
 from growthkit.sources import snapshots as S
+from growthkit.sources.slices import slice_table
 from growthkit.sources import tables as T
 
 
@@ -64,3 +65,8 @@ def meta_incremental_load_job(spark: SparkSession, base_dir: str, at=None, bookm
     # Every history has its own log of runs.
     log = work_path(spark, "history", "incremental", "bookmarks", fingerprint(base_dir, *([history] if history else [])))
     return S.meta_incremental_load(T.meta_information(spark, base_dir), path, log, at, bookmark=bookmark)
+
+
+def account_table_slices_job(spark: SparkSession, base_dir: str, slices: int = 16) -> DataFrame:
+    """Read the account table in parallel slices of its key; return their bounds and numbers of rows."""
+    return slice_table(lambda: T.users(spark, base_dir), "uuid", slices)

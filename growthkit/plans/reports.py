@@ -68,17 +68,15 @@ def report_sort_key(report: Column) -> list:
 
 # --- populations -------------------------------------------------------------
 
-def platform_links(users: DataFrame, devices: DataFrame,
-                   device_types: Sequence[int] = COUNTED_DEVICE_TYPES) -> DataFrame:
-    """Active accounts joined to their counted device links.
-
-    Returns ``uuid, device_type, created_at, reg_platform, mobile, email`` with
-    one row per account row and distinct device code.  Before the join, each
-    account's links are folded into one bit mask of its device codes
-    (``bit_or``): map-side partial aggregation collapses an account with very
-    many links (a shared demo account) to one row per task, and the only
-    shuffle of the link table is the one keyed by the join key.  The mask is
-    unfolded into one row per code after the join.
+def linked_accounts(accounts: DataFrame, devices: DataFrame,
+                    device_types: Sequence[int] = COUNTED_DEVICE_TYPES) -> DataFrame:
+    """Accounts joined to their counted device links: one row per account row and distinct ``device_type``.
+
+    Before the join, each account's links are folded into one bit mask of its
+    device codes (``bit_or``): map-side partial aggregation collapses an account
+    with very many links (a shared demo account) to one row per task, and the
+    only shuffle of the link table is the one keyed by the join key.  The mask
+    is unfolded into one row per code after the join.
     """
     codes = sorted(int(t) for t in device_types)
     if not codes or codes[0] < 0 or codes[-1] > 62:
@@ -86,11 +84,22 @@ def platform_links(users: DataFrame, devices: DataFrame,
     links = (devices.where(F.col("device_type").isin(codes) & F.col("user_id").isNotNull())
                     .groupBy("user_id")
                     .agg(F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), device_type)")).alias("types")))
-    accounts = users.where(F.col("status") == 0) \
-        .select("uuid", "created_at", "reg_platform", "mobile", "email")
     present = F.expr(f"filter(array({', '.join(map(str, codes))}), t -> (shiftright(types, t) & 1) = 1)")
     return links.join(accounts, links["user_id"] == accounts["uuid"], "inner") \
-        .select("uuid", F.explode(present).alias("device_type"), "created_at", "reg_platform", "mobile", "email")
+        .select(*accounts.columns, F.explode(present).alias("device_type"))
+
+
+def platform_links(users: DataFrame, devices: DataFrame,
+                   device_types: Sequence[int] = COUNTED_DEVICE_TYPES) -> DataFrame:
+    """Active accounts joined to their counted device links.
+
+    Returns ``uuid, device_type, created_at, reg_platform, mobile, email`` with
+    one row per account row and distinct device code.
+    """
+    accounts = users.where(F.col("status") == 0) \
+        .select("uuid", "created_at", "reg_platform", "mobile", "email")
+    return linked_accounts(accounts, devices, device_types) \
+        .select("uuid", "device_type", "created_at", "reg_platform", "mobile", "email")
 
 
 def provider_rows(users: DataFrame, providers: Sequence[str] = DEFAULT_PROVIDERS) -> DataFrame:

@@ -76,7 +76,8 @@ def test_document_backfill_equals_daily_and_replaces_only_its_days(spark, sf, tm
     path = str(tmp_path / "docs")
     D.daily_report_backfill(users, devices, snaps, dt.date(2024, 1, 28), dt.date(2024, 1, 30), path)
     again = D.daily_report_backfill(users, devices, snaps, dt.date(2024, 1, 30), dt.date(2024, 1, 31), path)
-    docs = {r["as_of"]: (r["subject"], r["html"]) for r in again.collect()}
+    assert sorted(r["as_of"].day for r in again.collect()) == [30, 31]
+    docs = {r["as_of"]: (r["subject"], r["html"]) for r in spark.read.parquet(path).collect()}
     assert sorted(docs) == [dt.date(2024, 1, d) for d in (28, 29, 30, 31)]
     for d in (dt.date(2024, 1, 28), dt.date(2024, 1, 31)):
         one = D.daily_report(users, devices, snaps, d).first()
