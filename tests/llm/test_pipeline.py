@@ -28,6 +28,15 @@ def test_one_row_of_each_group_of_copies_stays(spark, tmp_path):
         [(5, a), (5, b), (None, c), (9, None), (9, None)], key=str)
 
 
+def test_rows_read_from_files_are_judged_alike(spark, tmp_path):
+    a, b = map(_prose, range(2))
+    rows = [(5, a), (5, a), (5, b), (None, a), (9, None), (9, None)]
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(f"{tmp_path}/documents")
+    left = corpus_pipeline.drop_copies(spark, spark.read.parquet(f"{tmp_path}/documents"), str(tmp_path))
+    assert left.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(5, a), (5, b), (9, None), (9, None)], key=str)
+
+
 def test_benchmark_passages_go_without_their_namesakes(spark, tmp_path):
     item, clean = _prose(3), _prose(4)
     spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
