@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from itertools import count
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +24,18 @@ from growthkit.llm.secret_scan import redact_secrets
 from growthkit.llm.toxicity import toxicity_scores
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with a unique number in every row, and the name of that column, which no other has.
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number of its own in every row, and the name of that column, which no other has.
 
-    Ids may be missing, repeated or shared by different texts.  The numbers are fixed when the table is written.
+    Ids may be missing, repeated or shared by different texts.  A row read from Parquet is
+    known by its file and its place there, hashed to 64 bits, so the texts needn't be written
+    again; other documents are numbered in a table.
     """
     row = next(name for name in (f"row_{i}" for i in count()) if name not in docs.columns)
-    return Scratch(spark, "numbered").keep(docs.withColumn(row, F.monotonically_increasing_id()), "documents"), row
+    try:
+        return docs.withColumn(row, F.xxhash64("_metadata.file_path", "_metadata.row_index")), row
+    except AnalysisException:
+        return Scratch(docs.sparkSession, "numbered").keep(docs.withColumn(row, F.monotonically_increasing_id()), "documents"), row
 
 
 def _without(docs: DataFrame, rejected: DataFrame, row: str) -> DataFrame:
@@ -41,14 +47,14 @@ def _without(docs: DataFrame, rejected: DataFrame, row: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the toxicity models reject."""
-    docs, row = _numbered(spark, docs)
+    docs, row = _numbered(docs)
     scores = toxicity_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"), row=row)
     return _without(docs, scores.where("predicted = 1"), row)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near copies, keep one row: the first with the smallest id."""
-    docs, row = _numbered(spark, docs)
+    docs, row = _numbered(docs)
     groups = near_copies(docs, id=row)
     first = (groups.join(docs.select(row, "doc_id"), row).groupBy("component_id")
                    .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", row))[row].alias(row)))
@@ -57,7 +63,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that repeat benchmark items."""
-    docs, row = _numbered(spark, docs)
+    docs, row = _numbered(docs)
     return _without(docs, contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), id=row), row)
 
 
