@@ -30,6 +30,8 @@ POOL = 1024
 LEAST_CUT = 32
 #: Words whose ids a task remembers; beyond that it starts afresh.
 MEMORY = 1_000_000
+#: Text whose ids tell whether a vocabulary works word by word.
+PROBE = "Some words, IN mixed Case. Déjà  vu; ends!\nunbelievably 42"
 
 _ODD_BLANKS = "\x1c\x1d\x1e\x1f"
 _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?|]?")
@@ -38,9 +40,9 @@ _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?|]?")
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit bytes, computed when first asked for.
 
-    For vocabularies that ignore case, drop blanks and part letters from
-    punctuation: a text's ids are then those of its words in a row, and a word's
-    those of its letters and its mark.
+    Where a vocabulary ignores case, drops blanks and parts letters from
+    punctuation, a text's ids are those of its words in a row, and a word's those
+    of its letters and its mark.  Texts of other vocabularies are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -49,6 +51,8 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.by_word = True
+        self.by_word = self.of(PROBE) == self.encode(PROBE)
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -70,7 +74,7 @@ class WordIds(dict):
         return found
 
     def of(self, text: str) -> bytes:
-        if any(c in text for c in _ODD_BLANKS):  # split() also splits at these four, the tokenizer does not
+        if not self.by_word or any(c in text for c in _ODD_BLANKS):  # split() also splits at these four, the tokenizer does not
             return self.encode(text)
         return b"".join([self[w] for w in text.split()])
 
@@ -110,7 +114,8 @@ class Packer:
                 at = int(np.argmax(self.lengths[:self.used]))
                 quiet = self.lengths[at] - self.losses[at]  # a piece's tokens without loss come first
                 length = int(min(self.tokens, quiet + self.loss))
-                if self.segments < 1 or length < min(LEAST_CUT, self.limits[0]):
+                # An empty sequence takes what it can, or low limits would leave one after another empty.
+                if self.segments < 1 or length < (1 if self.tokens == self.limits[0] else LEAST_CUT):
                     self.open()
                     continue
             else:
@@ -152,8 +157,10 @@ def pack(documents: DataFrame, tokenizer: str, tokens: int = 2048, segments: int
     it), ``length``, ``ids`` (little-endian 32-bit), ``doc_tokens``,
     ``sequence_id`` and ``offset`` (its place in the sequence).  Every token is
     in exactly one piece.  NULL and empty texts are their end token alone;
-    repeated rows are packed as often as they occur.
+    repeated rows are packed as often as they occur.  Limits below 1 are refused.
     """
+    if min(tokens, segments, tokens if loss_tokens is None else loss_tokens) < 1:
+        raise ValueError("a sequence needs room for at least one token, one segment and one token that bears loss")
     kind = documents.schema[id].dataType.simpleString()
     prompt = F.coalesce(F.col(prompt_tokens).cast("bigint"), F.lit(0)) if prompt_tokens else F.lit(0).cast("bigint")
     docs = documents.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), prompt.alias("prompt"))
