@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from growthkit.llm.decontamination import contaminated
+from growthkit.llm.decontamination import _rarer, align, contaminated
 from growthkit.llm.near_copies import near_copies
 from growthkit.llm.neighbours import nearest
 
@@ -109,6 +109,41 @@ def test_edited_items_of_a_common_template_are_found(spark):
     assert {(d, i) for d in range(5) for i in range(20)} | {(d, 39) for d in range(5, 10)} <= found
 
 
+def _edited(words, kind, every, shift):
+    """The words with every so manieth changed, removed, or followed by another."""
+    out = []
+    for k, w in enumerate(words):
+        hit = k % every == shift
+        out += [w] if not hit else {"changed": ["new"], "removed": [], "added": [w, "new"]}[kind]
+    return out
+
+
+def test_regularly_edited_items_are_found_as_by_aligning_all_pairs(spark):
+    # Invented items; all hold one phrase, which most documents hold too.
+    r = random.Random(12)
+    phrase = r.choices(VOCABULARY, k=6)
+    items = [r.choices(VOCABULARY, k=k) + phrase + r.choices(VOCABULARY, k=k) for k in (6, 9, 17, 17, 30)]
+    docs = [_edited(x, kind, every, shift) for x in items for kind in ("changed", "removed", "added")
+            for every in (3, 4, 5) for shift in range(every)]
+    docs += [r.choices(VOCABULARY, k=50) + phrase + r.choices(VOCABULARY, k=50) for _ in range(100)]
+    number = {w: i for i, w in enumerate([*VOCABULARY, "new"])}
+    coded = [np.array([number[w] for w in x]) for x in docs]
+    want = {(d, i) for d, x in enumerate(coded) for i, own in enumerate(items)
+            if align(np.array([number[w] for w in own]), x)[0] >= len(own) / 2}
+    got = contaminated(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(docs)], "doc_id bigint, text string"),
+                       spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id bigint, text string"))
+    assert len(want) > 120 and {(x["doc_id"], x["item_id"]) for x in got.collect()} == want
+
+
+def test_a_phrase_of_many_items_joins_none_of_them(spark):
+    # Invented seeds: ten places an item, of which every item shares the first one.
+    seeds = spark.range(1000).select(F.col("id").alias("pid"), F.lit(0).alias("shape"), F.lit(10).alias("n"), F.lit(1).alias("times"),
+                                     F.explode(F.expr("transform(sequence(0, 9), k -> if(k = 0, -1, 10 * id + k))")).alias("seed"))
+    asked = seeds.select("seed").unionAll(spark.range(50).select(F.lit(-1).cast("bigint")))
+    kept = _rarer(seeds, asked)
+    assert kept.where("seed = -1").count() == 0 and kept.count() == 9000
+
+
 def test_common_phrases_are_no_short_items(spark):
     docs = [(1, "He is the president of the United States and lives there"), (2, "so what is the capital of the united states? Guess"),
             (3, "Ask what is the capital of the region first")]
