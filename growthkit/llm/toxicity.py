@@ -23,10 +23,11 @@ from growthkit.llm.letters import count_grams, kneser_ney, log_ratio, logistic,
 from growthkit.llm.words import batches
 
 ORDER = 5
+# The next two were chosen by cross-validation over labelled rows that are not held out (least log loss).
 #: Symbols of the stretch that is judged by itself.
-WINDOW = 16
+WINDOW = 8
 #: Runs that no more texts of a kind hold say nothing about it by themselves.
-DISCOUNT = 3
+DISCOUNT = 2
 #: Labelled texts at most to which the logistic curve (three numbers) is fitted.
 CURVE_ROWS = 20_000
 #: Label tables up to this many rows are sent to every task; larger ones are joined by a shuffle.
