@@ -55,34 +55,48 @@ def history_schema(spark: SparkSession, path: str, table: str | None, default: S
     return default
 
 
+def _loaded_at(spark: SparkSession, path: str, schema: StructType, at: dt.datetime) -> DataFrame:
+    """The rows of a history that carry one stamp; of a history with a folder per day, only that day is read."""
+    rows = spark.read.schema(schema).parquet(path).where(F.col("modified_at") == F.lit(at).cast("timestamp"))
+    return rows.where(F.col("snapshot_date") == F.lit(at.astimezone(dt.timezone.utc).date())) \
+        if "snapshot_date" in schema.fieldNames() else rows
+
+
 def append_snapshot(df: DataFrame, path: str, at: dt.datetime, table: str | None = None,
                     partition_by: tuple[str, ...] = (), default_schema: StructType = SETTINGS_HISTORY_SCHEMA,
                     resume: bool = False) -> DataFrame:
     """Stamp ``df`` with ``at``, align it to the history schema and append it; return this load's rows.
 
+    The table is written once, into the history, and read back from there.  An
+    earlier load with the same stamp is known by its files and left out.
     ``resume`` completes a load that stopped part-way: only rows that the
     history does not yet hold under the stamp are appended.
     """
-    spark = df.sparkSession
+    spark, at = df.sparkSession, load_time(at)
     schema = history_schema(spark, path, table, default_schema)
     stamped = stamp(df, at)
     if "snapshot_date" in schema.fieldNames():
         stamped = stamped.withColumn("snapshot_date", ts_utc_day("modified_at"))
-    rows = align_to_schema(stamped, schema)
-    # The load is written to a folder of its own first: that is what this run
-    # appends and returns, whatever else the history holds under the same stamp.
-    load = stage_table(rows, "load")
-    missing = load
-    if resume and path_exists(spark, path):
-        held = spark.read.parquet(path).where(F.col("modified_at") == F.lit(load_time(at)).cast("timestamp"))
-        missing = load.exceptAll(align_to_schema(held, schema))
-    w = missing.write.mode("append").option("compression", "snappy")
+    rows, load, earlier = align_to_schema(stamped, schema), None, []
+    if path_exists(spark, path):
+        held = _loaded_at(spark, path, schema, at)
+        earlier = [r[0] for r in held.select("_metadata.file_path").distinct().collect()]
+        if resume and earlier:
+            # The rows are compared with the history and returned, so they are kept as they are now.
+            load = stage_table(rows, "load")
+            rows = load.exceptAll(held)
+    w = rows.write.mode("append").option("compression", "snappy")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     if table:
         register_table(spark, table, path, bool(partition_by))
-    return load
+    if load is not None:
+        return load
+    written = _loaded_at(spark, path, schema, at)
+    if earlier:
+        written = written.where(~F.col("_metadata.file_path").isin(earlier))
+    return written.select(*schema.fieldNames())
 
 
 def meta_snapshot_load(source: DataFrame, history_path: str, at=None, table: str | None = None) -> DataFrame:

@@ -109,6 +109,22 @@ def test_two_loads_with_one_stamp_each_return_their_own_rows(spark, source, tmp_
     assert spark.read.parquet(hist).count() == 6
 
 
+def test_each_load_is_written_once(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "stage_table", lambda *_: pytest.fail("the load was written a second time"))
+    hist = tmp_path / "h"
+    for day in (30, 31):
+        out = S.meta_snapshot_load_partitioned(source.coalesce(1), str(hist), dt.datetime(2024, 1, day, tzinfo=UTC))
+        assert len(list(hist.rglob("*.parquet"))) == day - 29
+        assert set(map(os.path.dirname, out.inputFiles())) >= {f"file://{hist}/snapshot_date=2024-01-{day}"}
+        assert out.count() == 3
+
+
+def test_a_load_of_an_empty_table_returns_no_rows(spark, source, tmp_path):
+    for load in (S.meta_snapshot_load, S.meta_snapshot_load_partitioned):
+        out = load(source.limit(0), str(tmp_path / load.__name__), dt.datetime(2024, 1, 30, tzinfo=UTC))
+        assert out.columns[:3] == S.SETTINGS_HISTORY_SCHEMA.fieldNames() and out.count() == 0
+
+
 def test_incremental_load_finishes_a_stopped_run_once(spark, source, tmp_path, monkeypatch):
     hist, mark = str(tmp_path / "h"), str(tmp_path / "b")
     log, calls = S._log_run, []
