@@ -45,22 +45,28 @@ class Network:
         """Probability of a secret for each row of :func:`view`."""
         return np.concatenate([self._forward(x[i:i + 512])[2] for i in range(0, len(x), 512)]) if len(x) else np.zeros(0)
 
-    def calibrate(self, x: np.ndarray, y: np.ndarray) -> "Network":
-        """Scale and shift the output so that it is the share of secrets among unseen rows like these (Platt's method)."""
+    def logits(self, x: np.ndarray) -> np.ndarray:
+        """The logarithm of the odds of a secret for each row."""
         p = self.predict(x)
-        logit = np.log(p) - np.log1p(-p)
-        ones = y.sum()
-        target = np.where(y == 1, (ones + 1) / (ones + 2), 1 / (len(y) - ones + 2))
+        return np.log(p) - np.log1p(-p)
+
+    def calibrate(self, logit: np.ndarray, y: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Scale and shift the output so that it is the share of secrets among unseen rows (Platt's method).
+
+        ``n`` of these have the label ``y`` and the output ``logit``.  Returns the scale and the shift.
+        """
+        ones = n @ y
+        target = np.where(y == 1, (ones + 1) / (ones + 2), 1 / (n.sum() - ones + 2))
         terms, line = np.stack([logit, np.ones(len(y))], 1), np.array([1.0, 0.0])
-        loss = lambda line: np.logaddexp(0, terms @ line).sum() - target @ (terms @ line)
+        loss = lambda line: n @ (np.logaddexp(0, terms @ line) - target * (terms @ line))
         for _ in range(50):
             q = 1 / (1 + np.exp(-np.clip(terms @ line, -30, 30)))
-            step = np.linalg.solve((terms.T * (q * (1 - q))) @ terms + 1e-6 * np.eye(2), terms.T @ (q - target))
+            step = np.linalg.solve((terms.T * (n * q * (1 - q))) @ terms + 1e-6 * np.eye(2), terms.T @ (n * (q - target)))
             while loss(line - step) > loss(line) and np.abs(step).max() > 1e-9:
                 step /= 2
             line = line - step
         self.weights[2], self.weights[3] = self.weights[2] * line[0], self.weights[3] * line[0] + line[1]
-        return self
+        return line
 
     def fit(self, x: np.ndarray, y: np.ndarray, rounds: int = 12, rate: float = 0.01, seed: int = 0) -> "Network":
         """Minimise the log loss with Adam."""
