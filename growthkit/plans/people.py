@@ -18,7 +18,7 @@ shared demo account) becomes a handful of rows before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthkit.functions.identity import COUNTED_DEVICE_TYPES, contact_key, identity_key, platform_label
@@ -71,17 +71,17 @@ def contact_identity_groups(users: DataFrame) -> DataFrame:
     smallest account key of the group, ``group_size`` its number of accounts.
     """
     accounts = users.where(F.col("uuid").isNotNull())
-    contacts = (accounts.select("uuid", F.explode(F.array(
+    # Dealt by account once, so that neither the distinct contacts nor the anchors move them again.
+    contacts = (accounts.select("uuid", "mobile", "email").repartition("uuid").select("uuid", F.explode(F.array(
                     F.when(F.col("mobile").isNotNull(), F.concat(F.lit("m:"), "mobile")),
                     F.when(F.col("email").isNotNull(), F.concat(F.lit("e:"), "email")))).alias("c"))
                 .where(F.col("c").isNotNull()).distinct())
-    anchors = contacts.groupBy("uuid").agg(F.min("c").alias("anchor"))
-    edges = contacts.join(anchors, "uuid").where(F.col("c") != F.col("anchor")) \
-        .select(F.col("c").alias("src"), F.col("anchor").alias("dst"))
-    comp = connected_components(anchors.select(F.col("anchor").alias("id")), edges)
     with Stages(users.sparkSession, "contact-groups") as stages:
         # Both sides of each join are tables, so a contact or group of very many accounts is split.
-        anchors = stages.keep(anchors, "anchors")
+        ties = stages.keep(contacts.withColumn("anchor", F.min("c").over(Window.partitionBy("uuid"))), "ties")
+        anchors = ties.where(F.col("c") == F.col("anchor")).select("uuid", "anchor")
+        edges = ties.where(F.col("c") != F.col("anchor")).select(F.col("c").alias("src"), F.col("anchor").alias("dst"))
+        comp = connected_components(anchors.select(F.col("anchor").alias("id")), edges)
         members = stages.keep(anchors.join(comp.withColumnRenamed("id", "anchor"), "anchor").select("uuid", "component"),
                               "members")
         groups = stages.keep(members.groupBy("component").agg(F.min("uuid").alias("group_id"),

@@ -62,6 +62,20 @@ def test_long_chain_converges(spark):
     assert set(got.values()) == {("a000", 60)}
 
 
+def test_contacts_are_dealt_by_account_once(spark, monkeypatch):
+    plans, keep = {}, P.Stages.keep
+
+    def watched(stages, df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return keep(stages, df, name)
+
+    monkeypatch.setattr(P.Stages, "keep", watched)
+    # Made-up accounts.
+    users = spark.createDataFrame([("a", "1", "x"), ("b", "2", "x"), ("b", "1", None)], "uuid string, mobile string, email string")
+    assert sorted(map(tuple, P.contact_identity_groups(users).collect())) == [("a", "a", 2), ("b", "a", 2)]
+    assert plans["ties"].count("Exchange hashpartitioning") == 1
+
+
 def test_people_law_matches_platform_total(spark, data_dir):
     from growthkit.plans import reports as R
     d = os.path.join(data_dir, "sf0.01")
