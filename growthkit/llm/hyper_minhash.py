@@ -15,7 +15,10 @@ in an order of its own, so that small sets fill all registers.
 
 Equal sets are one node.  Every set is first compared with the first set of each of its
 keys.  Where a key still spans several groups after that, its members are compared
-across the groups, so no link between groups is lost.
+across the groups, so no link between groups is lost.  Edited copies that agree a little
+too little to be linked share keys with all their kind, so these members are paired by
+prefix filtering: similar sets share one of the rarest shingles of each.  Copies edited in
+different places have rare shingles of their own and don't meet.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthkit.llm.bitmap import bitmap, may_hold
@@ -125,18 +128,24 @@ def _likely(percent: int):
     return run
 
 
-def _verified(scratch: Scratch, docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, words: int,
-              name: str) -> DataFrame:
-    """Pairs of sets (``a``, ``b``) that are similar enough: estimated on their sketches, then compared in full."""
+def _estimated(scratch: Scratch, sets: DataFrame, pairs: DataFrame, percent: int, name: str) -> DataFrame:
+    """Pairs of sets (``a``, ``b``) that may be similar enough by their sizes and sketches."""
     def with_set(df: DataFrame, side: str, n: str, sketch: str) -> DataFrame:
         return df.join(sets.select(F.col("set_id").alias(side), F.col("n").alias(n), F.col("sketch").alias(sketch)), side)
 
     likely = with_set(with_set(pairs, "a", "n", "x"), "b", "m", "y") \
         .where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent) \
         .select("a", "b", "n", "m", "x", "y").mapInArrow(_likely(percent), "a bigint, b bigint")
-    likely = scratch.keep(likely, f"{name}-likely")
-    asked = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    asked = scratch.keep(sets.select("set_id", "id").join(asked, "set_id", "left_semi"), f"{name}-asked")
+    return scratch.keep(likely, name)
+
+
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """1024 bits, each telling whether an odd number of shingles falls on it: two sets differ in at least as many as their bits."""
+    return np.packbits((np.bincount((shingles >> np.uint64(9)).astype(np.int64) & 1023, minlength=1024) & 1).astype(np.uint8)).view(np.int64)
+
+
+def _full_sets(scratch: Scratch, docs: DataFrame, asked: DataFrame, words: int, name: str) -> DataFrame:
+    """``shingles`` and ``parity`` of the sets asked for (``set_id``, the ``id`` of a text, and columns to keep)."""
     bits = docs.sparkSession.sparkContext.broadcast(bitmap(asked, F.xxhash64("id")))
 
     def shingles(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,20 +154,59 @@ def _verified(scratch: Scratch, docs: DataFrame, sets: DataFrame, pairs: DataFra
             for part in batches(iter([batch.filter(pa.array(kept))]), "text", PIECE_BYTES):
                 found = list(shingle_sets(part.column("text"), words))
                 yield pa.RecordBatch.from_arrays([pa.array([_name(s) for s in found], pa.int64()),
-                                                  pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
-                                                 names=["set_id", "shingles"])
-
-    # The bitmap lets a few texts through that no pair names; equal texts count once.
-    full = scratch.keep(docs.select("text", F.xxhash64("id").alias("h"))
-                            .mapInArrow(shingles, "set_id bigint, shingles array<bigint>")
-                            .join(asked.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), f"{name}-full")
-    both = (likely.join(full.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-                  .join(full.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-                  .select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("shared")))
-    links = scratch.keep(both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b"),
-                         f"{name}-links")
-    scratch.drop(f"{name}-likely", f"{name}-asked", f"{name}-full")
-    return links
+                                                  pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
+                                                  pa.array([_parity(s) for s in found], pa.list_(pa.int64()))],
+                                                 names=["set_id", "shingles", "parity"])
+
+    # The bitmap lets a few texts through that nobody asked for; equal texts count once.
+    return scratch.keep(docs.select("text", F.xxhash64("id").alias("h"))
+                            .mapInArrow(shingles, "set_id bigint, shingles array<bigint>, parity array<bigint>")
+                            .join(asked.drop("id"), "set_id").dropDuplicates(["set_id"]), name)
+
+
+def _linked(scratch: Scratch, pairs: DataFrame, full: DataFrame, percent: int, name: str) -> DataFrame:
+    """Those of the pairs whose full sets are similar enough."""
+    both = (pairs.join(full.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+                 .join(full.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
+                 .select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("shared")))
+    return scratch.keep(both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b"), name)
+
+
+def _size_class(n: Column) -> Column:
+    return F.floor(F.log(n) * 16)
+
+
+def _across(scratch: Scratch, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets (``a`` < ``b``) of different parts; none that is similar enough is left out.
+
+    Every set's shingles are put in one order, those of a single part first and then the
+    rarer ones.  Two sets have no more in common than what follows their first common
+    shingle (``rest``, itself included), so it must come early in both.  Pairs whose parity
+    bits alone show too many differences are left out too.
+    """
+    held = full.select("set_id", "part", F.size("shingles").cast("bigint").alias("n"), F.explode("shingles").alias("shingle"))
+    common = scratch.keep(held.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("held"))
+                              .where("low <> high").select("shingle", "held"), "common")
+    frequent = Window.partitionBy("set_id").orderBy(F.desc("held"), F.desc("shingle"))
+    early = (held.join(common, "shingle").withColumn("rest", F.row_number().over(frequent).cast("bigint"))
+                 .where(F.col("rest") * 100 >= F.col("n") * percent))
+    early = scratch.keep(early.join(full.select("set_id", "parity"), "set_id")
+                              .select("shingle", "set_id", "part", "n", "rest", "parity", _size_class(F.col("n")).alias("class")), "early")
+
+    # One of each pair is outside the part that holds the shingle most often, so a large part isn't joined with itself.
+    main = scratch.keep(early.groupBy("shingle", "part").count().groupBy("shingle")
+                             .agg(F.max(F.struct("count", "part"))["part"].alias("main")), "main")
+    least, most = F.ceil(F.col("n") * percent / 100), F.floor(F.col("rest") * (100 + percent) / percent) - F.col("n")
+    outside = scratch.keep(early.join(main, "shingle").where("part <> main")
+                                .select("shingle", "set_id", "part", "n", "rest", "parity",
+                                        F.explode(F.sequence(_size_class(least), _size_class(most))).alias("class")), "outside")
+    x, y = outside.alias("x"), early.alias("y")
+    total = F.col("x.n") + F.col("y.n")
+    differ = F.aggregate(F.zip_with("x.parity", "y.parity", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda a, b: a + b)
+    pairs = x.join(y, ["shingle", "class"]).where(
+        (F.col("x.part") != F.col("y.part")) & (F.least("x.rest", "y.rest") * (100 + percent) >= total * percent)
+        & (differ * (100 + percent) <= total * (100 - percent)))
+    return pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
 
 def _groups(scratch: Scratch, links: DataFrame, name: str) -> DataFrame:
@@ -193,20 +241,24 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     members = scratch.keep(keys.join(shared, "key"), "members")
     tried = scratch.keep(members.where("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct(),
                          "tried")
-    links = _verified(scratch, docs, sets, tried, percent, words, "first")
+    likely = _estimated(scratch, sets, tried, percent, "first-likely")
+    named = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    asked = scratch.keep(sets.select("set_id", "id").join(named, "set_id", "left_semi"), "first-asked")
+    links = _linked(scratch, likely, _full_sets(scratch, docs, asked, words, "first-full"), percent, "first-links")
+    scratch.drop("first-likely", "first-asked", "first-full")
     parts = _groups(scratch, links, "first-groups")
 
     placed = scratch.keep(members.select("key", "set_id").join(parts, "set_id", "left")
                                  .select("key", "set_id", F.coalesce("part", F.col("set_id")).alias("part")), "placed")
     split = scratch.keep(placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                                .where("low <> high").select("key"), "split")
-    across = scratch.keep(placed.join(split, "key").join(sets.select("set_id", "n"), "set_id"), "across")
-    x, y = across.alias("x"), across.alias("y")
-    rest = (x.join(y, "key").where((F.col("x.part") < F.col("y.part"))
-                                   & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent))
-             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
-             .join(tried, ["a", "b"], "left_anti"))
-    more = _verified(scratch, docs, sets, rest, percent, words, "second")
+    across = scratch.keep(placed.join(split, "key").select("set_id", "part").distinct().join(sets.select("set_id", "id"), "set_id"),
+                          "across")
+    scratch.drop("shared", "members", "placed", "split")
+    full = _full_sets(scratch, docs, across, words, "second-full")
+    rest = _across(scratch, full, percent).join(tried, ["a", "b"], "left_anti")
+    more = _linked(scratch, _estimated(scratch, sets, rest, percent, "second-likely"), full, percent, "second-links")
+    scratch.drop("across", "second-full", "common", "early", "main", "outside", "second-likely")
     if not more.isEmpty():
         parts = _groups(scratch, links.unionByName(more), "second-groups")
 
@@ -218,8 +270,7 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
                 .join(groups, "set_id", "left").select("id", "n", own.alias("group")))
     out = scratch.keep(out.select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.col("group").alias("component_id"),
                                   (F.col("id") == F.col("group")).alias("kept")), "result")
-    scratch.drop("documents", "sets", "shared", "members", "tried", "placed", "split", "across", "smallest", "groups",
-                 "first-links", "first-groups", "second-links", "second-groups")
+    scratch.drop("documents", "sets", "tried", "smallest", "groups", "first-links", "first-groups", "second-links", "second-groups")
     return out
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from growthkit.llm.hyper_minhash import REGISTERS, by_chance, near_duplicates, registers
 from growthkit.llm.lexical_search import search
+from growthkit.llm.scratch import Scratch
 from growthkit.llm.vector_codes import compress, nearest_entries
 from growthkit.llm.words import mix
 
@@ -94,6 +95,31 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(spark):
     assert sorted(map(tuple, near_duplicates(docs).collect()), key=str) == _groups(rows)
 
 
+def test_edited_copies_without_links_are_not_compared_pair_by_pair(spark, monkeypatch):
+    r, compared = random.Random(5), []
+    # Invented texts: copies of one text, each with other words changed, so that hardly any two are similar enough.
+    words = [f"w{i}" for i in range(3000)]
+    base = r.choices(words, k=150)
+    rows = []
+    for i in range(160):
+        text = list(base)
+        for at in r.sample(range(150), 9 if i % 8 else 3):
+            text[at] = r.choice(words)
+        rows.append((i, " ".join(text)))
+    keep = Scratch.keep
+
+    def counted(self, df, name):
+        out = keep(self, df, name)
+        if name == "second-likely":  # pairs across groups; the first ones are a few for each text
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(Scratch, "keep", counted)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(map(tuple, near_duplicates(docs).collect()), key=str) == _groups(rows)
+    assert 0 < sum(compared) < 5 * len(rows)
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 
