@@ -117,7 +117,7 @@ def test_edited_copies_without_links_are_not_compared_pair_by_pair(spark, monkey
     monkeypatch.setattr(Scratch, "keep", counted)
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert sorted(map(tuple, near_duplicates(docs).collect()), key=str) == _groups(rows)
-    assert 0 < sum(compared) < 5 * len(rows)
+    assert len(compared) == 1 and compared[0] < 5 * len(rows)
 
 
 def test_near_duplicates_of_no_rows(spark):
